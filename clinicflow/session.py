@@ -38,16 +38,17 @@ def build_session(master: str | None = None, app: str = "clinicflow",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Without it, the session's warehouse folder (where managed tables go) is
+    used, which a cluster also places on shared storage.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set: give the session a shared folder "
-            "(spark.checkpoint.dir or SparkContext.setCheckpointDir) before running "
-            "jobs that write state"
-        )
+            "no shared folder: set spark.checkpoint.dir before running jobs that write state")
     return root.rstrip("/")
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
-_FOLDERS = [_ROOT / "plans" / "sql", _ROOT / "functions" / "sql", _ROOT / "streaming" / "sql"]
+_FOLDERS = [_ROOT / "plans" / "sql", _ROOT / "functions" / "sql", _ROOT / "sources" / "sql",
+            _ROOT / "streaming" / "sql"]
 
 
 def reference_sql(name: str) -> str | None:
