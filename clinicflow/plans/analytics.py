@@ -20,6 +20,7 @@ from clinicflow.functions.metrics import (
     with_default,
 )
 from clinicflow.operators.graph import connected_groups
+from clinicflow.operators.ids import global_running_sum, previous_in_group
 from clinicflow.operators.quantiles import exact_rank_quantiles
 from clinicflow.plans.reports import running_contracts
 from clinicflow.sources.tables import HospitalData
@@ -240,19 +241,18 @@ def length_of_stay_by_specialty(spark: SparkSession, base: str) -> DataFrame:
 def readmissions_within_30_days(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
     """Stays beginning within ``days`` after the same patient's previous discharge.
 
-    The previous stay comes from a window per patient ordered by
-    (admission, stay id); a patient's stays are few, so each window group is
-    small.
+    The previous stay in (admission, stay id) order comes from a range-sliced
+    "previous row" operator, so even a patient with a very long history is
+    split over several tasks.
     """
     h = HospitalData(spark, base)
-    w = Window.partitionBy("id_paciente").orderBy("fechaingreso", "id_hospitalizacion")
-    s = h.hospitalizacion().select(
-        "id_hospitalizacion", "id_paciente", "fechaingreso",
-        F.lag("id_hospitalizacion").over(w).alias("id_anterior"),
-        F.lag("fechaalta").over(w).alias("alta_anterior"))
-    gap = F.datediff("fechaingreso", "alta_anterior")
-    return (s.where(F.col("alta_anterior").isNotNull() & (gap >= 0) & (gap <= days))
-            .select("id_hospitalizacion", "id_paciente", "id_anterior", gap.cast("int").alias("dias_desde_alta")))
+    s = previous_in_group(
+        h.hospitalizacion().select("id_hospitalizacion", "id_paciente", "fechaingreso", "fechaalta"),
+        "id_paciente", ["fechaingreso", "id_hospitalizacion"], ["id_hospitalizacion", "fechaalta"])
+    gap = F.datediff("fechaingreso", "prev_fechaalta")
+    return (s.where(F.col("prev_fechaalta").isNotNull() & (gap >= 0) & (gap <= days))
+            .select("id_hospitalizacion", "id_paciente", F.col("prev_id_hospitalizacion").alias("id_anterior"),
+                    gap.cast("int").alias("dias_desde_alta")))
 
 
 def salary_cost_by_specialty(spark: SparkSession, base: str, as_of=DATA_CUT) -> DataFrame:
@@ -282,41 +282,42 @@ def doctor_distinct_patients(spark: SparkSession, base: str) -> DataFrame:
 def overlapping_contracts(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of contracts of one doctor whose inclusive date ranges share a day.
 
-    Output-sensitive: contracts are ranked by start per doctor; a contract
-    overlaps exactly the later-starting contracts whose start is within its
-    range, a contiguous run of ranks found by counting starts.  Only
-    overlapping pairs are produced, never every pair of a doctor's contracts.
+    Output-sensitive and without per-doctor windows: contracts sorted by
+    (doctor, start) get a global running count of starts; a contract overlaps
+    exactly the later-starting contracts of its doctor whose start is on or
+    before its end, a contiguous run of ranks found by placing its end in the
+    same running count.  Only overlapping pairs are produced.
     """
     h = HospitalData(spark, base)
     c = (h.contratacion()
          .where(F.col("fechafin").isNull() | (F.col("fechafin") >= F.col("fechainicio")))
          .select("id_contratacion", "id_personalmedico", "fechainicio", "fechafin"))
-    by_start = Window.partitionBy("id_personalmedico").orderBy("fechainicio", "id_contratacion")
-    ranked = c.withColumn("r", F.row_number().over(by_start))
-    # last rank whose start is on or before this contract's end
-    starts = ranked.select("id_personalmedico", F.col("fechainicio").alias("t"), F.lit(0).alias("kind"),
-                           F.lit(None).cast("long").alias("q"))
-    ends = ranked.where(F.col("fechafin").isNotNull()).select(
-        "id_personalmedico", F.col("fechafin").alias("t"), F.lit(1).alias("kind"), F.col("r").alias("q"))
-    sweep = Window.partitionBy("id_personalmedico").orderBy("t", "kind").rowsBetween(
-        Window.unboundedPreceding, 0)
-    reach = (starts.unionByName(ends)
-             .withColumn("seen", F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(sweep))
-             .where(F.col("kind") == 1).select("id_personalmedico", F.col("q").alias("r"),
-                                               F.col("seen").alias("last_r")))
-    n_per_doctor = ranked.groupBy("id_personalmedico").agg(F.max("r").alias("n"))
-    a = (ranked.join(reach, ["id_personalmedico", "r"], "left").join(n_per_doctor, "id_personalmedico")
-         .withColumn("last_r", F.coalesce("last_r", "n")))
+    doc = "id_personalmedico"
+    starts = c.select(doc, F.col("fechainicio").alias("t"), F.lit(0).alias("kind"), "id_contratacion")
+    ends = c.where(F.col("fechafin").isNotNull()).select(
+        doc, F.col("fechafin").alias("t"), F.lit(1).alias("kind"), "id_contratacion")
+    cum = global_running_sum(starts.unionByName(ends), [doc, "t", "kind", "id_contratacion"],
+                             (F.col("kind") == 0).cast("long"), "cum")
+    per_doc = cum.where(F.col("kind") == 0).groupBy(doc).agg(
+        (F.min("cum") - 1).alias("base"), F.count(F.lit(1)).alias("n"))
+    pos = cum.join(per_doc, doc).withColumn("r", F.col("cum") - F.col("base"))
+    ranks = pos.where(F.col("kind") == 0).select(doc, "id_contratacion", "r", "n")
+    reach = pos.where(F.col("kind") == 1).select(doc, "id_contratacion", F.col("r").alias("last_r"))
+    a = (ranks.join(reach, [doc, "id_contratacion"], "left")
+         .withColumn("last_r", F.coalesce("last_r", "n"))
+         .join(c.select("id_contratacion", F.col("fechainicio").alias("ia"), F.col("fechafin").alias("fa")),
+               "id_contratacion"))
     pairs = a.where(F.col("last_r") > F.col("r")).select(
-        "id_personalmedico", F.col("id_contratacion").alias("ida"), F.col("fechainicio").alias("ia"),
-        F.col("fechafin").alias("fa"), F.explode(F.sequence(F.col("r") + 1, F.col("last_r"))).alias("r"))
-    b = ranked.select("id_personalmedico", "r", F.col("id_contratacion").alias("idb"),
-                      F.col("fechainicio").alias("ib"), F.col("fechafin").alias("fb"))
-    j = pairs.join(b, ["id_personalmedico", "r"])
-    end = F.least("fa", "fb")  # null only when both are open
+        doc, F.col("id_contratacion").alias("ida"), "ia", "fa",
+        F.explode(F.sequence(F.col("r") + 1, F.col("last_r"))).alias("r"))
+    b = (ranks.select(doc, "r", F.col("id_contratacion").alias("idb"))
+         .join(c.select(F.col("id_contratacion").alias("idb"), F.col("fechainicio").alias("ib"),
+                        F.col("fechafin").alias("fb")), "idb"))
+    j = pairs.join(b, [doc, "r"])
+    end = F.least("fa", "fb")  # least skips nulls: null only when both are open
     shared = F.datediff(end, F.greatest("ia", "ib")) + 1
     return j.select(
-        "id_personalmedico",
+        doc,
         F.least("ida", "idb").alias("id_contratacion_a"),
         F.greatest("ida", "idb").alias("id_contratacion_b"),
         F.when(F.col("fa").isNull() & F.col("fb").isNull(), F.lit(None))

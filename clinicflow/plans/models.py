@@ -64,7 +64,12 @@ def fit_and_score_cancellations(train: DataFrame, score: DataFrame) -> DataFrame
         return df.select("id_cita", "y", "f_medico", "f_paciente", *_slot_features(F.col("fechahora")))
 
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    model = LogisticRegression(labelCol="y", maxIter=25, regParam=0.01).fit(assembler.transform(prep(tr)))
+    # the learner passes over its input once per iteration: keep it materialised
+    data = assembler.transform(prep(tr)).select("y", "features").persist()
+    try:
+        model = LogisticRegression(labelCol="y", maxIter=25, regParam=0.01).fit(data)
+    finally:
+        data.unpersist()
     scored = model.transform(assembler.transform(prep(sc.withColumn("y", F.lit(0.0)))))
     return scored.select("id_cita", vector_to_array("probability")[1].alias("probabilidad"))
 
@@ -105,7 +110,11 @@ def fit_and_predict_stay_length(train: DataFrame, score: DataFrame) -> DataFrame
     def prep(df):
         return df.withColumn("f_mes", F.month("fechaingreso") / 12.0)
 
-    model = LinearRegression(labelCol="dias", maxIter=50, regParam=0.1).fit(assembler.transform(prep(tr)))
+    data = assembler.transform(prep(tr)).select("dias", "features").persist()
+    try:
+        model = LinearRegression(labelCol="dias", maxIter=50, regParam=0.1).fit(data)
+    finally:
+        data.unpersist()
     pred = model.transform(assembler.transform(prep(sc)))
     return pred.select("id_hospitalizacion", "id_paciente",
                        F.greatest(F.col("prediction"), F.lit(0.0)).alias("dias_previstos"))

@@ -101,3 +101,31 @@ def test_insert_specialty_is_found_by_exact_name(spark, root, scratch):
     got = changes.insert_specialties(spark, f"{root}/sf0.001", "Neurología", out=f"{scratch}/n")
     names = {r.nombre for r in got.collect()}
     assert names == {"Neurología"} and got.count() >= 2
+
+
+def test_previous_in_group_across_slices(spark):
+    from clinicflow.operators.ids import previous_in_group
+    rnd = random.Random(11)
+    # one hot group holding most rows, several small ones, a group of one
+    rows = [(1 if rnd.random() < 0.6 else rnd.randint(2, 9), rnd.randint(0, 50), i) for i in range(3000)]
+    rows.append((99, 5, 5000))
+    df = spark.createDataFrame(rows, "g long, t long, id long")
+    got = {r.id: r.prev_id for r in previous_in_group(df, "g", ["t", "id"], ["id"], slices=13).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        seq = sorted((t, i) for gg, t, i in rows if gg == g)
+        for k, (_, i) in enumerate(seq):
+            want[i] = seq[k - 1][1] if k else None
+    assert got == want
+
+
+def test_global_running_sum(spark):
+    from clinicflow.operators.ids import global_running_sum
+    rows = [(i, i % 3) for i in range(1, 400)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = {r.k: r.s for r in global_running_sum(df, ["k"], F.col("v"), "s", slices=5).collect()}
+    run, want = 0, {}
+    for k, v in rows:
+        run += v
+        want[k] = run
+    assert got == want
