@@ -47,7 +47,11 @@ def parent_keys(h: HospitalData, forms: dict[str, DataFrame], parent: str, colum
     return forms[parent].select(column)
 
 
-def table_violations(h: HospitalData, forms: dict[str, DataFrame], name: str) -> DataFrame:
+RULES = ("primary_key", "unique", "not_null", "foreign_key", "allowed_values", "date_order", "length")
+
+
+def table_violations(h: HospitalData, forms: dict[str, DataFrame], name: str,
+                     rules: tuple[str, ...] = RULES) -> DataFrame:
     spec = SPECS[name]
     df = forms[name]
     key = spec.key
@@ -63,19 +67,58 @@ def table_violations(h: HospitalData, forms: dict[str, DataFrame], name: str) ->
         checks.append(("length", c, too_long(c, n)))
     if name == "catalogo":
         checks.append(("length", "nombre", too_long("nombre", _code_name_limit())))
-    parts = [row_checks(df, name, key, checks), key_violations(df, name, key)]
-    parts += [unique_violations(df, name, key, c) for c in spec.unique]
-    parts += [foreign_key_violations(df, name, key, fk.column,
-                                     parent_keys(h, forms, fk.parent, fk.parent_column, fk.domain))
-              for fk in spec.foreign_keys]
+    parts = [row_checks(df, name, key, [c for c in checks if c[0] in rules])]
+    if "primary_key" in rules:
+        parts.append(key_violations(df, name, key))
+    if "unique" in rules:
+        parts += [unique_violations(df, name, key, c) for c in spec.unique]
+    if "foreign_key" in rules:
+        parts += [foreign_key_violations(df, name, key, fk.column,
+                                         parent_keys(h, forms, fk.parent, fk.parent_column, fk.domain))
+                  for fk in spec.foreign_keys]
     return reduce(DataFrame.unionByName, parts)
 
 
-def integrity_violations(spark: SparkSession, base: str) -> DataFrame:
-    """All violations of all tables, lazily."""
+def integrity_violations(spark: SparkSession, base: str, rules: tuple[str, ...] = RULES) -> DataFrame:
+    """Violations of the given kinds of constraint over all tables, lazily."""
     h = HospitalData(spark, base)
     forms = checked_forms(h)
-    return reduce(DataFrame.unionByName, [table_violations(h, forms, n) for n in SPECS])
+    return reduce(DataFrame.unionByName, [table_violations(h, forms, n, rules) for n in SPECS])
+
+
+def check_primary_key(spark: SparkSession, base: str) -> DataFrame:
+    """Key values held by two or more different rows, in every table."""
+    return integrity_violations(spark, base, ("primary_key",))
+
+
+def check_unique(spark: SparkSession, base: str) -> DataFrame:
+    """Rows sharing an identity number (persona.ci) or a drug code (medicamento.atc)."""
+    return integrity_violations(spark, base, ("unique",))
+
+
+def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    """Rows missing a required column."""
+    return integrity_violations(spark, base, ("not_null",))
+
+
+def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose non-null reference finds no parent row."""
+    return integrity_violations(spark, base, ("foreign_key",))
+
+
+def check_allowed_values(spark: SparkSession, base: str) -> DataFrame:
+    """Persons whose gender is outside the allowed values."""
+    return integrity_violations(spark, base, ("allowed_values",))
+
+
+def check_date_order(spark: SparkSession, base: str) -> DataFrame:
+    """Links, contracts and stays that end before they start."""
+    return integrity_violations(spark, base, ("date_order",))
+
+
+def check_value_bounds(spark: SparkSession, base: str) -> DataFrame:
+    """Texts longer than their declared length once trailing spaces are dropped."""
+    return integrity_violations(spark, base, ("length",))
 
 
 def integrity_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -242,3 +242,14 @@ def load_stays(spark: SparkSession, base: str, out: str | None = None) -> DataFr
         ("orden_fechas", F.col("fechaalta") < F.col("fechaingreso")),
     ))
     return job.counts()
+
+
+def bulk_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Load every table from raw files, parents before children, into one folder.
+
+    Runs the reference-table, person, staff, appointment and stay loads under
+    ``out`` and returns their counts, one row per table.
+    """
+    out = (out or new_work_dir(spark, "bulk_load")).rstrip("/")
+    loads = (load_reference_tables, load_persons, load_medical_staff, load_appointments, load_stays)
+    return reduce(DataFrame.unionByName, [load(spark, base, f"{out}/{load.__name__}") for load in loads])

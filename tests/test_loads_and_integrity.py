@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clinicflow.plans import integrity
 from clinicflow.plans.integrity import integrity_report
 from clinicflow.sources import loaders
 from clinicflow.sqlfiles import reference_sql
@@ -14,8 +15,12 @@ LOADS = {
     "load_medical_staff": loaders.load_medical_staff,
     "load_appointments": loaders.load_appointments,
     "load_stays": loaders.load_stays,
+    "bulk_load": loaders.bulk_load,
 }
 
+CHECKS = ["check_primary_key", "check_unique", "check_not_null", "check_foreign_key",
+          "check_allowed_values", "check_date_order", "check_value_bounds"]
+
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(LOADS))
@@ -43,3 +48,9 @@ def test_integrity_report_matches_reference_sql(spark, root, scratch, folder):
     base = f"{root}/{folder}"
     got = integrity_report(spark, base, out=f"{scratch}/violations")
     assert_same(got, duck(base), reference_sql("integrity_report"))
+
+
+@pytest.mark.parametrize("name", CHECKS)
+def test_each_constraint_kind_matches_reference_sql(spark, root, name):
+    base = f"{root}/odd"
+    assert_same(getattr(integrity, name)(spark, base), duck(base), reference_sql(name))
