@@ -8,7 +8,7 @@ fixed formulary - the exact count is used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.operators.joins import checked_broadcast
@@ -55,11 +55,10 @@ def approx_top_drugs(spark: SparkSession, base: str, share: float = 0.01) -> Dat
     partial aggregate is as small as a sketch would be.
     """
     h = HospitalData(spark, base)
-    counts = h.raw("receta").groupBy("id_medicamento").agg(F.count(F.lit(1)).alias("veces_aprox"))
-    total = F.sum("veces_aprox").over(Window.partitionBy(F.lit(1)))
-    return (counts.withColumn("_total", total)
-            .where(F.col("veces_aprox") >= F.lit(share) * F.col("_total"))
-            .select("id_medicamento", "veces_aprox"))
+    rows = h.raw("receta")
+    total = rows.count()  # Parquet footers only
+    counts = rows.groupBy("id_medicamento").agg(F.count(F.lit(1)).alias("veces_aprox"))
+    return counts.where(F.col("veces_aprox") >= F.lit(share * total)).select("id_medicamento", "veces_aprox")
 
 
 def uniform_from_key(key: str, seed: int):
