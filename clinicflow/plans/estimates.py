@@ -26,8 +26,8 @@ def approx_distinct_patients_by_doctor(spark: SparkSession, base: str, rsd: floa
     """
     h = HospitalData(spark, base)
     rows = h.raw("cita").select("id_medico", "id_persona").where(F.col("id_medico").isNotNull())
-    est = rows.groupBy("id_medico").agg(F.approx_count_distinct("id_persona", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("id_medico").checkpoint()
+    est = rows.groupBy("id_medico").agg(F.approx_count_distinct("id_persona", rsd).alias("est")).checkpoint()
+    small = est.where(F.col("est") < exact_below).select("id_medico")
     exact = (rows.join(checked_broadcast(small, small.count()), "id_medico", "left_semi")
              .where(F.col("id_persona").isNotNull()).distinct()
              .groupBy("id_medico").agg(F.count(F.lit(1)).alias("exact")))
