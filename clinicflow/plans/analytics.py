@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicflow.config import DATA_CUT, DATA_CUT_TS, SPAN_START
+from clinicflow.config import DATA_CUT, DATA_CUT_TS, SPAN_START, wall_clock
 from clinicflow.functions.metrics import (
     mean_payment,
     payments_by_person,
@@ -347,7 +347,7 @@ def active_contacts_as_of(spark: SparkSession, base: str, as_of=DATA_CUT) -> Dat
 def cancellation_rate_by_doctor(spark: SparkSession, base: str, as_of_ts=DATA_CUT_TS) -> DataFrame:
     """Share of each doctor's past appointments that were cancelled (status normalised)."""
     h = HospitalData(spark, base)
-    past = h.cita().where(F.col("fechahora") < F.lit(as_of_ts).cast("timestamp_ntz"))
+    past = h.cita().where(F.col("fechahora") < wall_clock(as_of_ts))
     return (past.groupBy("id_medico")
             .agg(F.count(F.lit(1)).alias("citas"),
                  F.count(F.when(status_key() == "cancelada", 1)).alias("canceladas"))
@@ -377,8 +377,8 @@ def payment_method_mix_by_specialty(spark: SparkSession, base: str) -> DataFrame
 def late_recorded_appointments(spark: SparkSession, base: str, hours: int = 72) -> DataFrame:
     """Distinct appointment rows per slot month, and those recorded over ``hours`` after the slot."""
     h = HospitalData(spark, base)
-    late = (F.unix_micros(F.col("registrado").cast("timestamp"))
-            - F.unix_micros(F.col("fechahora").cast("timestamp"))) > F.lit(hours * 3600 * 1_000_000)
+    # wall-clock difference: no time zone enters, so no daylight-saving shift
+    late = (F.col("registrado") - F.col("fechahora")) > F.expr(f"INTERVAL '{hours}' HOUR")
     return (h.cita_rows().groupBy(month("fechahora").alias("mes"))
             .agg(F.count(F.lit(1)).alias("filas"), F.count(F.when(late, 1)).alias("tardias")))
 

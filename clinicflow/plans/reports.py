@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.config import DATA_CUT, DATA_CUT_TS
+from clinicflow.config import DATA_CUT, DATA_CUT_TS, wall_clock
 from clinicflow.sources.tables import HospitalData
 
 
@@ -218,7 +218,7 @@ def future_appointments(spark: SparkSession, base: str, as_of_ts: datetime = DAT
     """Appointments strictly after ``as_of_ts``, any status, earliest first."""
     h = HospitalData(spark, base)
     return (
-        h.cita().where(F.col("fechahora") > F.lit(as_of_ts).cast("timestamp_ntz"))
+        h.cita().where(F.col("fechahora") > wall_clock(as_of_ts))
         .join(h.persona().select("id_persona", "nombre"), "id_persona")
         .select("id_cita", "nombre", "fechahora")
         .orderBy("fechahora", "id_cita")
