@@ -9,6 +9,11 @@ per table partitioned by outcome:
     {out}/{table}/estado_carga=rechazada   quarantine, with ``motivo_rechazo``
     {out}/{table}/estado_carga=repetida    superseded versions (appointments)
 
+Raw files are Parquet under the declared schema, or text exports
+(``fmt="csv"``, ``{raw}/{table}.csv``) whose values are coerced to the
+declared types first; a row whose text does not convert is rejected as
+``tipo_invalido``.  Parent tables for reference checks are read from ``base``.
+
 ``copias`` on each written row counts the raw rows it stands for.  A table's
 rows are written before its children are checked, so children are validated
 against the accepted parents read back from storage (which also keeps each
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 from clinicflow.operators.checks import first_reason, too_long, with_reference_flag
 from clinicflow.schema import CODE_NAME_LENGTH, GENDERS, SCHEMAS
 from clinicflow.session import new_work_dir
+from clinicflow.sources.raw import coerce_types, read_raw_csv
 from clinicflow.sources.tables import HospitalData, read_table
 
 STATUS = "estado_carga"
@@ -44,18 +50,32 @@ def any_null(cols) -> Column:
 class BulkLoad:
     """One load run writing under ``out``."""
 
-    def __init__(self, spark: SparkSession, base: str, out: str | None, job: str):
+    def __init__(self, spark: SparkSession, base: str, out: str | None, job: str,
+                 raw: str | None = None, fmt: str = "parquet"):
         self.spark = spark
         self.h = HospitalData(spark, base)
+        self.raw_dir = (raw or base).rstrip("/")
+        self.fmt = fmt
         self.out = (out or new_work_dir(spark, job)).rstrip("/")
         self.names: list[str] = []
 
+    def read(self, name: str) -> DataFrame:
+        """Raw rows of ``name`` with ``_type_errors`` (columns whose text did not convert)."""
+        if self.fmt == "csv":
+            return coerce_types(read_raw_csv(self.spark, f"{self.raw_dir}/{name}.csv", name), name) \
+                .withColumnRenamed("errores_tipo", "_type_errors")
+        if self.fmt != "parquet":
+            raise ValueError(f"unknown raw format {self.fmt!r}")
+        return read_table(self.spark, self.raw_dir, name).withColumn(
+            "_type_errors", F.array().cast("array<string>"))
+
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
     def write(self, name: str, rows: DataFrame, reason: Column,
               superseded: Column | None = None) -> None:
         """Write ``rows`` (distinct, with ``copias``) classified by ``reason``."""
+        reason = F.coalesce(F.when(F.size("_type_errors") > 0, F.lit("tipo_invalido")), reason)
         status = F.when(reason.isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
         if superseded is not None:
             status = F.when(superseded, F.lit(SUPERSEDED)).otherwise(status)
@@ -106,10 +126,11 @@ def _first_holder(df: DataFrame, cols: list[str], key: str, flag: str) -> DataFr
             .drop("_lowest"))
 
 
-def load_reference_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def load_reference_tables(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
+        fmt: str = "parquet") -> DataFrame:
     """Load code lists, drugs, rooms and unit holdings; reject invalid rows."""
-    job = BulkLoad(spark, base, out, "load_reference_tables")
-    cat = _first_holder(collapse_repeats(read_table(spark, base, "catalogo")),
+    job = BulkLoad(spark, base, out, "load_reference_tables", raw, fmt)
+    cat = _first_holder(collapse_repeats(job.read("catalogo")),
                         ["dominio", "codigo"], "id_catalogo", "_dup")
     job.write("catalogo", cat, first_reason(
         ("campo_requerido", any_null(["id_catalogo", "dominio", "codigo", "nombre"])
@@ -117,20 +138,20 @@ def load_reference_tables(spark: SparkSession, base: str, out: str | None = None
         ("longitud", too_long("nombre", _code_limit())),
         ("codigo_duplicado", F.col("_dup")),
     ))
-    med = _first_holder(collapse_repeats(read_table(spark, base, "medicamento")),
+    med = _first_holder(collapse_repeats(job.read("medicamento")),
                         ["atc"], "id_medicamento", "_dup")
     job.write("medicamento", med, first_reason(
         ("campo_requerido", any_null(["id_medicamento", "atc", "nombre", "descripcion", "preciounitario"])),
         ("longitud", too_long("nombre", 100) | too_long("atc", 150)),
         ("atc_duplicado", F.col("_dup")),
     ))
-    hab = collapse_repeats(read_table(spark, base, "habitacion"))
+    hab = collapse_repeats(job.read("habitacion"))
     job.write("habitacion", hab, first_reason(
         ("campo_requerido", any_null(["id_habitacion", "numero", "disponible"])),
         ("longitud", too_long("numero", 10)),
     ))
     units = job.accepted("catalogo").where(F.col("dominio") == "unidad").select("codigo")
-    ex = collapse_repeats(read_table(spark, base, "existencia"))
+    ex = collapse_repeats(job.read("existencia"))
     ex = with_reference_flag(ex, "id_unidad", units, "_unit_ok")
     ex = with_reference_flag(ex, "id_medicamento", job.accepted("medicamento").select("id_medicamento"), "_drug_ok")
     job.write("existencia", ex, first_reason(
@@ -141,11 +162,12 @@ def load_reference_tables(spark: SparkSession, base: str, out: str | None = None
     return job.counts()
 
 
-def load_persons(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def load_persons(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
+        fmt: str = "parquet") -> DataFrame:
     """Load persons and their dated contact links; reject constraint breaks."""
-    job = BulkLoad(spark, base, out, "load_persons")
+    job = BulkLoad(spark, base, out, "load_persons", raw, fmt)
     h = job.h
-    per = _first_holder(collapse_repeats(read_table(spark, base, "persona")), ["ci"], "id_persona", "_dup")
+    per = _first_holder(collapse_repeats(job.read("persona")), ["ci"], "id_persona", "_dup")
     job.write("persona", per, first_reason(
         ("campo_requerido", any_null(["id_persona", "nombre", "apellidopaterno"])),
         ("genero_invalido", F.col("genero").isNotNull() & ~F.col("genero").isin(*GENDERS)),
@@ -153,7 +175,7 @@ def load_persons(spark: SparkSession, base: str, out: str | None = None) -> Data
          | too_long("apellidomaterno", 100) | too_long("ci", 50)),
         ("ci_duplicado", F.col("_dup")),
     ))
-    links = collapse_repeats(read_table(spark, base, "personacontacto"))
+    links = collapse_repeats(job.read("personacontacto"))
     links = with_reference_flag(links, "id_persona", job.accepted("persona").select("id_persona"), "_p_ok")
     links = with_reference_flag(links, "id_tipocontacto", h.codes("tipocontacto").select("codigo"), "_t_ok")
     job.write("personacontacto", links, first_reason(
@@ -166,11 +188,12 @@ def load_persons(spark: SparkSession, base: str, out: str | None = None) -> Data
     return job.counts()
 
 
-def load_medical_staff(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def load_medical_staff(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
+        fmt: str = "parquet") -> DataFrame:
     """Load doctors and their contracts, checked against persons and code lists."""
-    job = BulkLoad(spark, base, out, "load_medical_staff")
+    job = BulkLoad(spark, base, out, "load_medical_staff", raw, fmt)
     h = job.h
-    doc = collapse_repeats(read_table(spark, base, "personalmedico"))
+    doc = collapse_repeats(job.read("personalmedico"))
     doc = with_reference_flag(doc, "id_persona", h.persona().select("id_persona"), "_p_ok")
     doc = with_reference_flag(doc, "id_especialidad", h.codes("especialidad").select("codigo"), "_e_ok")
     doc = with_reference_flag(doc, "id_turno", h.codes("turno").select("codigo"), "_t_ok")
@@ -180,7 +203,7 @@ def load_medical_staff(spark: SparkSession, base: str, out: str | None = None) -
         ("especialidad_desconocida", ~F.col("_e_ok")),
         ("turno_desconocido", ~F.col("_t_ok")),
     ))
-    con = collapse_repeats(read_table(spark, base, "contratacion"))
+    con = collapse_repeats(job.read("contratacion"))
     con = with_reference_flag(con, "id_personalmedico",
                               job.accepted("personalmedico").select("id_personalmedico"), "_m_ok")
     job.write("contratacion", con, first_reason(
@@ -191,11 +214,12 @@ def load_medical_staff(spark: SparkSession, base: str, out: str | None = None) -
     return job.counts()
 
 
-def load_appointments(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def load_appointments(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
+        fmt: str = "parquet") -> DataFrame:
     """Load appointments (current version), their lines and prescriptions; reject orphans."""
-    job = BulkLoad(spark, base, out, "load_appointments")
+    job = BulkLoad(spark, base, out, "load_appointments", raw, fmt)
     h = job.h
-    cita = collapse_repeats(read_table(spark, base, "cita"))
+    cita = collapse_repeats(job.read("cita"))
     latest = cita.groupBy("id_cita").agg(F.max("registrado").alias("_last"))
     cita = cita.join(latest, "id_cita", "left")
     cita = with_reference_flag(cita, "id_persona", h.persona().select("id_persona"), "_p_ok")
@@ -205,7 +229,7 @@ def load_appointments(spark: SparkSession, base: str, out: str | None = None) ->
         ("paciente_desconocido", ~F.col("_p_ok")),
         ("medico_desconocido", ~F.col("_m_ok")),
     ), superseded=F.col("id_cita").isNotNull() & (F.col("registrado") < F.col("_last")))
-    det = collapse_repeats(read_table(spark, base, "detallecita"))
+    det = collapse_repeats(job.read("detallecita"))
     det = with_reference_flag(det, "id_cita", job.accepted("cita").select("id_cita"), "_c_ok")
     det = with_reference_flag(det, "id_metodopago", h.codes("metodopago").select("codigo"), "_k_ok")
     job.write("detallecita", det, first_reason(
@@ -213,7 +237,7 @@ def load_appointments(spark: SparkSession, base: str, out: str | None = None) ->
         ("cita_desconocida", ~F.col("_c_ok")),
         ("metodo_desconocido", ~F.col("_k_ok")),
     ))
-    rec = collapse_repeats(read_table(spark, base, "receta"))
+    rec = collapse_repeats(job.read("receta"))
     rec = with_reference_flag(rec, "id_detallecita", job.accepted("detallecita").select("id_detallecita"), "_d_ok")
     rec = with_reference_flag(rec, "id_medicamento", h.medicamento("id_medicamento"), "_m_ok")
     job.write("receta", rec, first_reason(
@@ -225,11 +249,12 @@ def load_appointments(spark: SparkSession, base: str, out: str | None = None) ->
     return job.counts()
 
 
-def load_stays(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def load_stays(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
+        fmt: str = "parquet") -> DataFrame:
     """Load hospital stays; the room flags are left as stored."""
-    job = BulkLoad(spark, base, out, "load_stays")
+    job = BulkLoad(spark, base, out, "load_stays", raw, fmt)
     h = job.h
-    s = collapse_repeats(read_table(spark, base, "hospitalizacion"))
+    s = collapse_repeats(job.read("hospitalizacion"))
     s = with_reference_flag(s, "id_paciente", h.persona().select("id_persona"), "_p_ok")
     s = with_reference_flag(s, "id_habitacion", h.habitacion().select("id_habitacion"), "_h_ok")
     s = with_reference_flag(s, "id_medico", h.personalmedico().select("id_personalmedico"), "_m_ok")
@@ -244,7 +269,8 @@ def load_stays(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     return job.counts()
 
 
-def bulk_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def bulk_load(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
+              fmt: str = "parquet") -> DataFrame:
     """Load every table from raw files, parents before children, into one folder.
 
     Runs the reference-table, person, staff, appointment and stay loads under
@@ -252,4 +278,5 @@ def bulk_load(spark: SparkSession, base: str, out: str | None = None) -> DataFra
     """
     out = (out or new_work_dir(spark, "bulk_load")).rstrip("/")
     loads = (load_reference_tables, load_persons, load_medical_staff, load_appointments, load_stays)
-    return reduce(DataFrame.unionByName, [load(spark, base, f"{out}/{load.__name__}") for load in loads])
+    return reduce(DataFrame.unionByName,
+                  [load(spark, base, f"{out}/{load.__name__}", raw, fmt) for load in loads])

@@ -54,3 +54,39 @@ def test_integrity_report_matches_reference_sql(spark, root, scratch, folder):
 def test_each_constraint_kind_matches_reference_sql(spark, root, name):
     base = f"{root}/odd"
     assert_same(getattr(integrity, name)(spark, base), duck(base), reference_sql(name))
+
+
+def _export_csv(spark, base, folder, names):
+    for name in names:
+        (spark.read.parquet(f"{base}/{name}.parquet").write.option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{folder}/{name}.csv"))
+
+
+@pytest.mark.parametrize("name,tables", [
+    ("load_stays", ["hospitalizacion"]),
+    ("load_appointments", ["cita", "detallecita", "receta"]),
+    ("load_reference_tables", ["catalogo", "medicamento", "habitacion", "existencia"]),
+])
+def test_load_from_text_exports_matches_parquet_load(spark, root, scratch, name, tables):
+    base = f"{root}/odd"
+    _export_csv(spark, base, f"{scratch}/raw", tables)
+    from_csv = LOADS[name](spark, base, out=f"{scratch}/a", raw=f"{scratch}/raw", fmt="csv")
+    from_parquet = LOADS[name](spark, base, out=f"{scratch}/b")
+    assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
+
+
+def test_unconvertible_text_is_quarantined(spark, root, scratch):
+    base = f"{root}/odd"
+    _export_csv(spark, base, f"{scratch}/raw", ["hospitalizacion"])
+    # a made-up feed row with an impossible admission date
+    bad = spark.createDataFrame(
+        [("999999999", "1", "1", "1", "2025-02-30", None, "2025-03-01 08:00:00")],
+        "id_hospitalizacion string, id_paciente string, id_habitacion string, id_medico string, "
+        "fechaingreso string, fechaalta string, registrado string")
+    bad.write.option("header", True).mode("append").csv(f"{scratch}/raw/hospitalizacion.csv")
+    before = loaders.load_stays(spark, base, out=f"{scratch}/p").first()
+    after = loaders.load_stays(spark, base, out=f"{scratch}/c", raw=f"{scratch}/raw", fmt="csv").first()
+    assert after.leidas == before.leidas + 1 and after.rechazadas == before.rechazadas + 1
+    q = spark.read.parquet(f"{scratch}/c/hospitalizacion").where("id_hospitalizacion = 999999999")
+    assert [r.motivo_rechazo for r in q.collect()] == ["tipo_invalido"]
