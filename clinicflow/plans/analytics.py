@@ -54,32 +54,42 @@ def monthly_revenue_by_method(spark: SparkSession, base: str) -> DataFrame:
 
 
 def patient_billing_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Per person: appointments, lines, total and mean paid, last visit, prescription cost."""
+    """Per person: appointments, lines, total and mean paid, last visit, prescription cost.
+
+    Each fact table is read once and reduced before the next join:
+    prescriptions to a cost per line, lines (with their cost) to one row per
+    appointment, and only then the appointments to one row per person.
+    """
     h = HospitalData(spark, base)
-    cita = h.cita().select("id_cita", "id_persona", "fechahora")
-    visits = cita.groupBy("id_persona").agg(
-        F.count(F.lit(1)).alias("citas"), F.max("fechahora").alias("ultima_cita"))
-    paid = payments_by_person(h)
     line_cost = (
         h.receta().join(h.medicamento("id_medicamento", "preciounitario"), "id_medicamento")
         .groupBy("id_detallecita")
-        .agg(F.sum(F.col("cantidad") * F.col("preciounitario")).alias("c"))
+        .agg(F.sum(F.col("cantidad") * F.col("preciounitario")).alias("costo"))
+    )
+    per_cita = (
+        h.detallecita().select("id_detallecita", "id_cita", "pago")
+        .join(line_cost, "id_detallecita", "left")
+        .groupBy("id_cita")
+        .agg(F.sum("pago").alias("pagado"), F.count(F.lit(1)).alias("n_lineas"), F.sum("costo").alias("costo"))
     )
-    cost = (
-        line_cost.join(h.detallecita().select("id_detallecita", "id_cita"), "id_detallecita")
-        .join(cita.select("id_cita", "id_persona"), "id_cita")
-        .groupBy("id_persona").agg(F.sum("c").alias("costo_recetas"))
+    per_person = (
+        h.cita().select("id_cita", "id_persona", "fechahora")
+        .join(per_cita, "id_cita", "left")
+        .groupBy("id_persona")
+        .agg(F.count(F.lit(1)).alias("citas"), F.sum("n_lineas").alias("lineas"),
+             F.sum("pagado").alias("total"), F.max("fechahora").alias("ultima_cita"),
+             F.sum("costo").alias("costo_recetas"))
     )
+    total = F.coalesce("total", F.lit(0)).cast("decimal(20,2)")
+    lines = F.coalesce("lineas", F.lit(0)).cast("long")
     return (
-        h.persona().select("id_persona")
-        .join(visits, "id_persona", "left").join(paid, "id_persona", "left")
-        .join(cost, "id_persona", "left")
+        h.persona().select("id_persona").join(per_person, "id_persona", "left")
         .select(
             "id_persona",
             F.coalesce("citas", F.lit(0)).cast("long").alias("citas"),
-            F.coalesce("lineas", F.lit(0)).cast("long").alias("lineas"),
-            F.coalesce("total", F.lit(0)).cast("decimal(20,2)").alias("total"),
-            mean_payment(F.coalesce("total", F.lit(0)), F.coalesce("lineas", F.lit(0))).alias("promedio"),
+            lines.alias("lineas"),
+            total.alias("total"),
+            mean_payment(total, lines).alias("promedio"),
             "ultima_cita",
             F.coalesce("costo_recetas", F.lit(0)).cast("decimal(31,2)").alias("costo_recetas"),
         )
@@ -172,9 +182,9 @@ def appointment_status_by_month(spark: SparkSession, base: str) -> DataFrame:
     h = HospitalData(spark, base)
     counts = h.cita().groupBy(month("fechahora").alias("mes"), "estado").agg(
         F.count(F.lit(1)).alias("citas"))
-    totals = counts.groupBy("mes").agg(F.sum("citas").alias("_t"))
-    return (counts.join(totals, "mes")
-            .select("mes", "estado", "citas", (F.col("citas") / F.col("_t")).cast("double").alias("proporcion")))
+    # the aggregated table has one row per (month, status): a window per month is small
+    month_total = F.sum("citas").over(Window.partitionBy("mes"))
+    return counts.select("mes", "estado", "citas", (F.col("citas") / month_total).cast("double").alias("proporcion"))
 
 
 def _valid_stays(h: HospitalData) -> DataFrame:
@@ -368,10 +378,10 @@ def payment_method_mix_by_specialty(spark: SparkSession, base: str) -> DataFrame
              .join(h.codes("especialidad", "id_especialidad", "especialidad"), "id_especialidad")
              .join(h.codes("metodopago", "id_metodopago", "metodopago"), "id_metodopago")
              .groupBy("especialidad", "metodopago").agg(F.sum("s").cast("decimal(20,2)").alias("total")))
-    spec_total = named.groupBy("especialidad").agg(F.sum("total").alias("_t"))
-    return (named.join(spec_total, "especialidad")
-            .select("especialidad", "metodopago", "total",
-                    F.when(F.col("_t") != 0, (F.col("total") / F.col("_t")).cast("double")).alias("proporcion")))
+    # one row per (specialty, method name): a window per specialty is small
+    spec_total = F.sum("total").over(Window.partitionBy("especialidad"))
+    return named.select("especialidad", "metodopago", "total",
+                        F.when(spec_total != 0, (F.col("total") / spec_total).cast("double")).alias("proporcion"))
 
 
 def late_recorded_appointments(spark: SparkSession, base: str, hours: int = 72) -> DataFrame:
