@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup shipped whole to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest lookup shipped whole to every task (a few bytes to a few hundred per
+# row once projected, so tens of MB at most).
+MAX_BROADCAST_ROWS = 200_000
 
 
 def checked_broadcast(df: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
