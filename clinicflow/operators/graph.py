@@ -1,7 +1,8 @@
 """Connected groups over a bipartite membership graph.
 
 Members (persons) link through shared keys (a contact, an identity number, a
-normalised name).  Rather than emitting every pair of members that share a
+normalised name).  Keys held by a single member are set aside first; those
+members come back as groups of one.  Rather than emitting every pair of members that share a
 key - quadratic for a key held by many members - the graph stays bipartite:
 each round, a key takes the smallest label among its members and each member
 the smallest label among its keys.  Both steps are keyed min-aggregations
@@ -23,7 +24,10 @@ def connected_groups(edges: DataFrame, member: str, key: str, max_rounds: int =
 
     ``edges`` holds (member, key) pairs.  Returns (member, group, size).
     """
-    e = edges.select(F.col(member).alias("m"), F.col(key).alias("k")).distinct().checkpoint()
+    all_edges = edges.select(F.col(member).alias("m"), F.col(key).alias("k")).distinct().checkpoint()
+    # a key held by one member links nothing: only shared keys take part in the rounds
+    shared = all_edges.groupBy("k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("k")
+    e = all_edges.join(shared, "k", "left_semi").checkpoint()
     labels = e.groupBy("m").agg(F.min("m").alias("g")).checkpoint()
     for _ in range(max_rounds):
         key_label = e.join(labels, "m").groupBy("k").agg(F.min("g").alias("kg"))
@@ -38,5 +42,8 @@ def connected_groups(edges: DataFrame, member: str, key: str, max_rounds: int =
     else:
         raise RuntimeError("connected_groups did not converge")
     sizes = labels.groupBy("g").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "g").select(
+    linked = labels.join(sizes, "g").select("m", "g", "size")
+    alone = (all_edges.select("m").distinct().join(labels, "m", "left_anti")
+             .select("m", F.col("m").alias("g"), F.lit(1).cast("long").alias("size")))
+    return linked.unionByName(alone).select(
         F.col("m").alias(member), F.col("g").alias("group"), F.col("size"))
