@@ -25,9 +25,13 @@ PRIOR_WEIGHT = 20.0
 
 
 def target_encode(train: DataFrame, score: DataFrame, key: str, label: str, out: str,
-                  weight: float = PRIOR_WEIGHT) -> tuple[DataFrame, DataFrame]:
-    """Smoothed mean of ``label`` per ``key``: leave-one-out on ``train``, plain on ``score``."""
-    prior = train.agg(F.avg(label)).first()[0] or 0.0
+                  weight: float = PRIOR_WEIGHT, prior: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """Smoothed mean of ``label`` per ``key``: leave-one-out on ``train``, plain on ``score``.
+
+    ``prior`` is the overall mean of ``label`` (computed when not given).
+    """
+    if prior is None:
+        prior = train.agg(F.avg(label)).first()[0] or 0.0
     stats = train.groupBy(key).agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
     w = F.lit(weight)
     p = F.lit(prior)
@@ -56,8 +60,9 @@ def cancellation_training_rows(cita: DataFrame, train_before: date) -> DataFrame
 
 def fit_and_score_cancellations(train: DataFrame, score: DataFrame) -> DataFrame:
     """Train on labelled appointments, return (id_cita, probabilidad) for ``score`` rows."""
-    tr, sc = target_encode(train, score, "id_medico", "y", "f_medico")
-    tr, sc = target_encode(tr, sc, "id_persona", "y", "f_paciente")
+    prior = train.agg(F.avg("y")).first()[0] or 0.0
+    tr, sc = target_encode(train, score, "id_medico", "y", "f_medico", prior=prior)
+    tr, sc = target_encode(tr, sc, "id_persona", "y", "f_paciente", prior=prior)
     feats = ["f_medico", "f_paciente", "f_hora", "f_finde", "f_mes"]
 
     def prep(df):
@@ -100,10 +105,11 @@ def _stay_frame(h: HospitalData) -> DataFrame:
 
 def fit_and_predict_stay_length(train: DataFrame, score: DataFrame) -> DataFrame:
     """Train on discharged stays (``dias``), return (id_hospitalizacion, id_paciente, dias_previstos)."""
-    tr, sc = target_encode(train, score, "id_especialidad", "dias", "f_especialidad", weight=10.0)
-    tr, sc = target_encode(tr, sc, "id_habitacion", "dias", "f_habitacion", weight=10.0)
-    tr, sc = target_encode(tr, sc, "id_medico", "dias", "f_medico", weight=10.0)
-    tr, sc = target_encode(tr, sc, "id_paciente", "dias", "f_paciente", weight=5.0)
+    prior = train.agg(F.avg("dias")).first()[0] or 0.0
+    tr, sc = target_encode(train, score, "id_especialidad", "dias", "f_especialidad", 10.0, prior)
+    tr, sc = target_encode(tr, sc, "id_habitacion", "dias", "f_habitacion", 10.0, prior)
+    tr, sc = target_encode(tr, sc, "id_medico", "dias", "f_medico", 10.0, prior)
+    tr, sc = target_encode(tr, sc, "id_paciente", "dias", "f_paciente", 5.0, prior)
     feats = ["f_especialidad", "f_habitacion", "f_medico", "f_paciente", "f_genero_f", "f_mes"]
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
 
