@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.session import reliable_checkpoints
+
 MAX_ROUNDS = 200
 
 
@@ -24,6 +26,7 @@ def connected_groups(edges: DataFrame, member: str, key: str, max_rounds: int =
 
     ``edges`` holds (member, key) pairs.  Returns (member, group, size).
     """
+    reliable_checkpoints(edges)
     all_edges = edges.select(F.col(member).alias("m"), F.col(key).alias("k")).distinct().checkpoint()
     # a key held by one member links nothing: only shared keys take part in the rounds
     shared = all_edges.groupBy("k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("k")

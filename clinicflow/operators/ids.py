@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicflow.session import reliable_checkpoints
+
 SLICES = 64
 
 
 def _slices(df: DataFrame, order: list[str], slices: int) -> DataFrame:
+    reliable_checkpoints(df)
     return (df.repartitionByRange(slices, *order)
             .withColumn("_slice", F.spark_partition_id()).checkpoint())
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.operators.joins import checked_broadcast
+from clinicflow.session import reliable_checkpoints
 from clinicflow.sources.tables import HospitalData
 
 
@@ -24,6 +25,7 @@ def approx_distinct_patients_by_doctor(spark: SparkSession, base: str, rsd: floa
     doctors' rows (a broadcast semi join, no shuffle of the big side by
     doctor) and counts distinct (doctor, patient) pairs.
     """
+    reliable_checkpoints(spark)
     h = HospitalData(spark, base)
     rows = h.raw("cita").select("id_medico", "id_persona").where(F.col("id_medico").isNotNull())
     est = rows.groupBy("id_medico").agg(F.approx_count_distinct("id_persona", rsd).alias("est")).checkpoint()

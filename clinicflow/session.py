@@ -73,3 +73,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/clinicflow/{job}/{uuid.uuid4().hex}"
+
+
+def reliable_checkpoints(df_or_spark) -> None:
+    """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to.
+
+    Uses ``spark.checkpoint.dir`` when the session names one; otherwise the
+    shared root from :func:`checkpoint_root` (the warehouse folder).
+    """
+    spark = getattr(df_or_spark, "sparkSession", df_or_spark)
+    if spark.sparkContext.getCheckpointDir():
+        return
+    spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/_checkpoints")
