@@ -495,3 +495,53 @@ def person_duplicate_clusters(spark: SparkSession, base: str) -> DataFrame:
     groups = connected_groups(edges.join(shared, "k", "left_semi"), "id_persona", "k")
     return (groups.where(F.col("size") > 1)
             .select("id_persona", F.col("group").alias("grupo"), F.col("size").alias("tamano")))
+
+
+def bed_occupancy_by_month(spark: SparkSession, base: str, start: date = SPAN_START,
+                           end: date = DATA_CUT) -> DataFrame:
+    """Bed-days used per calendar month in [start, end] and the share of the rooms' capacity.
+
+    A stay occupies days d with fechaingreso <= d < fechaalta (to the range end
+    while open); it is split over the months it spans - at most the number of
+    months in the range - rather than over its days.  Capacity is the number
+    of rooms times the days of the month inside the range.
+    """
+    h = HospitalData(spark, base)
+    lo, hi = F.lit(start), F.date_add(F.lit(end), 1)
+    stays = _valid_stays(h).select(
+        F.greatest("fechaingreso", lo).alias("a"),
+        F.least(F.coalesce("fechaalta", hi), hi).alias("b")).where(F.col("b") > F.col("a"))
+    months = stays.select("a", "b", F.explode(F.sequence(
+        F.trunc("a", "month"), F.trunc(F.date_sub("b", 1), "month"), F.expr("INTERVAL 1 MONTH"))).alias("mes"))
+    used = months.select("mes", F.datediff(
+        F.least("b", F.add_months("mes", 1)), F.greatest("a", "mes")).alias("d"))
+    per_month = used.groupBy("mes").agg(F.sum("d").cast("long").alias("dias_cama"))
+    rooms = h.row_count("habitacion")
+    calendar = spark.range(1).select(F.explode(F.sequence(
+        F.trunc(lo, "month"), F.trunc(F.lit(end), "month"), F.expr("INTERVAL 1 MONTH"))).alias("mes"))
+    days = F.datediff(F.least(F.add_months("mes", 1), hi), F.greatest("mes", lo))
+    return (calendar.join(F.broadcast(per_month), "mes", "left")
+            .select("mes", F.coalesce("dias_cama", F.lit(0)).cast("long").alias("dias_cama"),
+                    (F.coalesce("dias_cama", F.lit(0)) / (days * F.lit(rooms))).cast("double").alias("ocupacion")))
+
+
+def prescription_cost_by_specialty(spark: SparkSession, base: str) -> DataFrame:
+    """Drug cost of prescriptions per month of the appointment and prescribing specialty name.
+
+    Prescriptions are priced and summed per line first, lines per
+    appointment, and only then joined to the appointment's month and doctor.
+    """
+    h = HospitalData(spark, base)
+    per_line = (h.receta().join(h.medicamento("id_medicamento", "preciounitario"), "id_medicamento")
+                .groupBy("id_detallecita")
+                .agg(F.sum(F.col("cantidad") * F.col("preciounitario")).alias("c"), F.count(F.lit(1)).alias("n")))
+    per_cita = (per_line.join(h.detallecita().select("id_detallecita", "id_cita"), "id_detallecita")
+                .groupBy("id_cita").agg(F.sum("c").alias("c"), F.sum("n").alias("n")))
+    doctors = h.personalmedico().select(F.col("id_personalmedico").alias("id_medico"), "id_especialidad")
+    per_code = (per_cita.join(h.cita().select("id_cita", "id_medico", "fechahora"), "id_cita")
+                .join(doctors, "id_medico")
+                .groupBy(month("fechahora").alias("mes"), "id_especialidad")
+                .agg(F.sum("c").alias("c"), F.sum("n").alias("n")))
+    return (per_code.join(h.codes("especialidad", "id_especialidad", "especialidad"), "id_especialidad")
+            .groupBy("mes", "especialidad")
+            .agg(F.sum("c").cast("decimal(31,2)").alias("costo"), F.sum("n").cast("long").alias("recetas")))
