@@ -129,3 +129,23 @@ def test_global_running_sum(spark):
         run += v
         want[k] = run
     assert got == want
+
+
+def test_admissions_append_only_new_stays(spark, root, scratch):
+    base = f"{root}/sf0.001"
+    stays = spark.read.parquet(f"{base}/hospitalizacion.parquet")
+    top = stays.agg(F.max("id_hospitalizacion")).first()[0]
+    first = stays.orderBy("id_hospitalizacion").limit(3).collect()
+    requests = spark.createDataFrame(
+        [(i + 1, s.id_paciente, s.id_habitacion, s.id_medico, s.fechaingreso, None, s.registrado, s.id_hospitalizacion)
+         for i, s in enumerate(first)],
+        "request_seq long, id_paciente long, id_habitacion long, id_medico long, fechaingreso date, "
+        "fechaalta date, registrado timestamp_ntz, id_hospitalizacion long")
+    out = f"{scratch}/adm"
+    outcomes = changes.admit_if_room_available(spark, base, requests, out=out).collect()
+    admitted = sorted(o.request_seq for o in outcomes if o.outcome == "admitted")
+    new = spark.read.parquet(f"{out}/hospitalizacion").orderBy("id_hospitalizacion").collect()
+    assert [n.id_hospitalizacion for n in new] == [top + k for k in range(1, len(admitted) + 1)]
+    assert all(n.fechaalta is None for n in new)
+    rooms = {r.id_habitacion: r.disponible for r in spark.read.parquet(f"{out}/habitacion").collect()}
+    assert all(rooms[n.id_habitacion] is False for n in new)
