@@ -16,7 +16,6 @@ from clinicflow.config import DATA_CUT, DATA_CUT_TS, SPAN_START, wall_clock
 from clinicflow.functions.metrics import (
     mean_payment,
     payments_by_person,
-    prescriptions_by_appointment,
     with_default,
 )
 from clinicflow.operators.graph import connected_groups

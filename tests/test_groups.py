@@ -2,7 +2,6 @@
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from clinicflow.operators.graph import connected_groups
 from clinicflow.plans import analytics as a
