@@ -60,3 +60,35 @@ def skewed(spark, root, tmp_path_factory):
 def test_exact_under_skew(spark, skewed, name):
     fn, ordered = QUERIES[name]
     assert_same(fn(spark, skewed), duck(skewed), reference_sql(name), ordered=ordered)
+
+
+def test_hot_patient_join_is_split_by_adaptive_execution(spark, skewed):
+    """With broadcasts of growing tables off, the hot patient's partition is split."""
+    import contextlib
+    import io
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        df = r.appointment_payments(spark, skewed)
+        rows = df.collect()
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        assert "skew=true" in buf.getvalue()
+        assert_same(df, duck(skewed), reference_sql("appointment_payments"))
+        assert len(rows) > 0
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
