@@ -51,14 +51,27 @@ class BulkLoad:
     """One load run writing under ``out``."""
 
     def __init__(self, spark: SparkSession, base: str, out: str | None, job: str,
-                 raw: str | None = None, fmt: str = "parquet"):
+                 raw: str | None = None, fmt: str = "parquet", parents: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.h = HospitalData(spark, base)
+        self.parents = parents or {}
         self.raw_dir = (raw or base).rstrip("/")
         self.fmt = fmt
         self.out = (out or new_work_dir(spark, job)).rstrip("/")
         self.names: list[str] = []
 
+    def parent(self, name: str, column: str) -> DataFrame:
+        """Keys of a parent table: the given override (rows accepted earlier in a
+        bulk load) or the stored table under ``base``."""
+        df = self.parents.get(name)
+        return (df if df is not None else self.h.raw(name)).select(column)
+
+    def parent_codes(self, domain: str) -> DataFrame:
+        """Codes of one catalogo domain, from the override or the stored code list."""
+        df = self.parents.get("catalogo")
+        df = df if df is not None else self.h.raw("catalogo")
+        return df.where(F.col("dominio") == domain).select("codigo")
+
     def read(self, name: str) -> DataFrame:
         """Raw rows of ``name`` with ``_type_errors`` (columns whose text did not convert)."""
         if self.fmt == "csv":
@@ -127,9 +140,9 @@ def _first_holder(df: DataFrame, cols: list[str], key: str, flag: str) -> DataFr
 
 
 def load_reference_tables(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
-        fmt: str = "parquet") -> DataFrame:
+        fmt: str = "parquet", parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load code lists, drugs, rooms and unit holdings; reject invalid rows."""
-    job = BulkLoad(spark, base, out, "load_reference_tables", raw, fmt)
+    job = BulkLoad(spark, base, out, "load_reference_tables", raw, fmt, parents)
     cat = _first_holder(collapse_repeats(job.read("catalogo")),
                         ["dominio", "codigo"], "id_catalogo", "_dup")
     job.write("catalogo", cat, first_reason(
@@ -163,10 +176,9 @@ def load_reference_tables(spark: SparkSession, base: str, out: str | None = None
 
 
 def load_persons(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
-        fmt: str = "parquet") -> DataFrame:
+        fmt: str = "parquet", parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load persons and their dated contact links; reject constraint breaks."""
-    job = BulkLoad(spark, base, out, "load_persons", raw, fmt)
-    h = job.h
+    job = BulkLoad(spark, base, out, "load_persons", raw, fmt, parents)
     per = _first_holder(collapse_repeats(job.read("persona")), ["ci"], "id_persona", "_dup")
     job.write("persona", per, first_reason(
         ("campo_requerido", any_null(["id_persona", "nombre", "apellidopaterno"])),
@@ -177,7 +189,7 @@ def load_persons(spark: SparkSession, base: str, out: str | None = None, raw: st
     ))
     links = collapse_repeats(job.read("personacontacto"))
     links = with_reference_flag(links, "id_persona", job.accepted("persona").select("id_persona"), "_p_ok")
-    links = with_reference_flag(links, "id_tipocontacto", h.codes("tipocontacto").select("codigo"), "_t_ok")
+    links = with_reference_flag(links, "id_tipocontacto", job.parent_codes("tipocontacto"), "_t_ok")
     job.write("personacontacto", links, first_reason(
         ("campo_requerido", any_null(["id_personacontacto", "fechainicio"])),
         ("persona_desconocida", ~F.col("_p_ok")),
@@ -189,14 +201,13 @@ def load_persons(spark: SparkSession, base: str, out: str | None = None, raw: st
 
 
 def load_medical_staff(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
-        fmt: str = "parquet") -> DataFrame:
+        fmt: str = "parquet", parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load doctors and their contracts, checked against persons and code lists."""
-    job = BulkLoad(spark, base, out, "load_medical_staff", raw, fmt)
-    h = job.h
+    job = BulkLoad(spark, base, out, "load_medical_staff", raw, fmt, parents)
     doc = collapse_repeats(job.read("personalmedico"))
-    doc = with_reference_flag(doc, "id_persona", h.persona().select("id_persona"), "_p_ok")
-    doc = with_reference_flag(doc, "id_especialidad", h.codes("especialidad").select("codigo"), "_e_ok")
-    doc = with_reference_flag(doc, "id_turno", h.codes("turno").select("codigo"), "_t_ok")
+    doc = with_reference_flag(doc, "id_persona", job.parent("persona", "id_persona"), "_p_ok")
+    doc = with_reference_flag(doc, "id_especialidad", job.parent_codes("especialidad"), "_e_ok")
+    doc = with_reference_flag(doc, "id_turno", job.parent_codes("turno"), "_t_ok")
     job.write("personalmedico", doc, first_reason(
         ("campo_requerido", any_null(SCHEMAS["personalmedico"].fieldNames())),
         ("persona_desconocida", ~F.col("_p_ok")),
@@ -215,15 +226,14 @@ def load_medical_staff(spark: SparkSession, base: str, out: str | None = None, r
 
 
 def load_appointments(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
-        fmt: str = "parquet") -> DataFrame:
+        fmt: str = "parquet", parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load appointments (current version), their lines and prescriptions; reject orphans."""
-    job = BulkLoad(spark, base, out, "load_appointments", raw, fmt)
-    h = job.h
+    job = BulkLoad(spark, base, out, "load_appointments", raw, fmt, parents)
     cita = collapse_repeats(job.read("cita"))
     latest = cita.groupBy("id_cita").agg(F.max("registrado").alias("_last"))
     cita = cita.join(latest, "id_cita", "left")
-    cita = with_reference_flag(cita, "id_persona", h.persona().select("id_persona"), "_p_ok")
-    cita = with_reference_flag(cita, "id_medico", h.personalmedico().select("id_personalmedico"), "_m_ok")
+    cita = with_reference_flag(cita, "id_persona", job.parent("persona", "id_persona"), "_p_ok")
+    cita = with_reference_flag(cita, "id_medico", job.parent("personalmedico", "id_personalmedico"), "_m_ok")
     job.write("cita", cita, first_reason(
         ("campo_requerido", any_null(SCHEMAS["cita"].fieldNames())),
         ("paciente_desconocido", ~F.col("_p_ok")),
@@ -231,7 +241,7 @@ def load_appointments(spark: SparkSession, base: str, out: str | None = None, ra
     ), superseded=F.col("id_cita").isNotNull() & (F.col("registrado") < F.col("_last")))
     det = collapse_repeats(job.read("detallecita"))
     det = with_reference_flag(det, "id_cita", job.accepted("cita").select("id_cita"), "_c_ok")
-    det = with_reference_flag(det, "id_metodopago", h.codes("metodopago").select("codigo"), "_k_ok")
+    det = with_reference_flag(det, "id_metodopago", job.parent_codes("metodopago"), "_k_ok")
     job.write("detallecita", det, first_reason(
         ("campo_requerido", any_null(SCHEMAS["detallecita"].fieldNames())),
         ("cita_desconocida", ~F.col("_c_ok")),
@@ -239,7 +249,7 @@ def load_appointments(spark: SparkSession, base: str, out: str | None = None, ra
     ))
     rec = collapse_repeats(job.read("receta"))
     rec = with_reference_flag(rec, "id_detallecita", job.accepted("detallecita").select("id_detallecita"), "_d_ok")
-    rec = with_reference_flag(rec, "id_medicamento", h.medicamento("id_medicamento"), "_m_ok")
+    rec = with_reference_flag(rec, "id_medicamento", job.parent("medicamento", "id_medicamento"), "_m_ok")
     job.write("receta", rec, first_reason(
         ("campo_requerido", any_null(SCHEMAS["receta"].fieldNames())),
         ("linea_desconocida", ~F.col("_d_ok")),
@@ -250,14 +260,13 @@ def load_appointments(spark: SparkSession, base: str, out: str | None = None, ra
 
 
 def load_stays(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
-        fmt: str = "parquet") -> DataFrame:
+        fmt: str = "parquet", parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load hospital stays; the room flags are left as stored."""
-    job = BulkLoad(spark, base, out, "load_stays", raw, fmt)
-    h = job.h
+    job = BulkLoad(spark, base, out, "load_stays", raw, fmt, parents)
     s = collapse_repeats(job.read("hospitalizacion"))
-    s = with_reference_flag(s, "id_paciente", h.persona().select("id_persona"), "_p_ok")
-    s = with_reference_flag(s, "id_habitacion", h.habitacion().select("id_habitacion"), "_h_ok")
-    s = with_reference_flag(s, "id_medico", h.personalmedico().select("id_personalmedico"), "_m_ok")
+    s = with_reference_flag(s, "id_paciente", job.parent("persona", "id_persona"), "_p_ok")
+    s = with_reference_flag(s, "id_habitacion", job.parent("habitacion", "id_habitacion"), "_h_ok")
+    s = with_reference_flag(s, "id_medico", job.parent("personalmedico", "id_personalmedico"), "_m_ok")
     job.write("hospitalizacion", s, first_reason(
         ("campo_requerido", any_null(["id_hospitalizacion", "id_paciente", "id_habitacion", "id_medico",
                                       "fechaingreso", "registrado"])),
@@ -273,10 +282,25 @@ def bulk_load(spark: SparkSession, base: str, out: str | None = None, raw: str |
               fmt: str = "parquet") -> DataFrame:
     """Load every table from raw files, parents before children, into one folder.
 
-    Runs the reference-table, person, staff, appointment and stay loads under
-    ``out`` and returns their counts, one row per table.
+    Each load checks its references against the rows the earlier loads
+    accepted (a person rejected here takes their appointments, contracts and
+    stays with them), not against stored tables.  Returns the counts, one row
+    per table.
     """
     out = (out or new_work_dir(spark, "bulk_load")).rstrip("/")
-    loads = (load_reference_tables, load_persons, load_medical_staff, load_appointments, load_stays)
-    return reduce(DataFrame.unionByName,
-                  [load(spark, base, f"{out}/{load.__name__}", raw, fmt) for load in loads])
+    accepted: dict[str, DataFrame] = {}
+    counts = []
+    loads = (
+        (load_reference_tables, ("catalogo", "medicamento", "habitacion", "existencia")),
+        (load_persons, ("persona", "personacontacto")),
+        (load_medical_staff, ("personalmedico", "contratacion")),
+        (load_appointments, ("cita", "detallecita", "receta")),
+        (load_stays, ("hospitalizacion",)),
+    )
+    for load, tables in loads:
+        folder = f"{out}/{load.__name__}"
+        counts.append(load(spark, base, folder, raw, fmt, dict(accepted)))
+        for name in tables:
+            accepted[name] = (spark.read.parquet(f"{folder}/{name}")
+                              .where(F.col(STATUS) == ACCEPTED).select(*SCHEMAS[name].fieldNames()))
+    return reduce(DataFrame.unionByName, counts)
