@@ -12,6 +12,7 @@ offers the cleaned forms the reports share:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,18 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    """Read one table under its declared schema.
+
+    The table is ``{base}/{name}.parquet`` (a file or a folder of files) or,
+    failing that, a folder ``{base}/{name}``.
+    """
+    reader = spark.read.schema(SCHEMAS[name])
+    try:
+        return reader.parquet(table_path(base, name))
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return reader.parquet(f"{base.rstrip('/')}/{name}")
 
 
 class HospitalData:
@@ -51,7 +62,8 @@ class HospitalData:
 
     def lookup(self, name: str) -> DataFrame:
         """A fixed-size table, broadcast once its row count is checked."""
-        assert name in FIXED_TABLES, name
+        if name not in FIXED_TABLES:
+            raise ValueError(f"{name} is not a fixed-size table; join it without a broadcast")
         return checked_broadcast(self.raw(name), self.row_count(name))
 
     def persona(self) -> DataFrame:

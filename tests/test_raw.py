@@ -48,3 +48,10 @@ def test_table_inventory_counts_rows(spark, root):
     got = {r.tabla: r.filas for r in table_inventory(spark, base).collect()}
     assert got["cita"] == spark.read.parquet(f"{base}/cita.parquet").count()
     assert len(got) == 12
+
+
+def test_tables_may_be_folders(spark, root, scratch):
+    # a table stored as a folder of files, as on a cluster
+    spark.read.parquet(f"{root}/sf0.001/habitacion.parquet").repartition(3).write.parquet(f"{scratch}/habitacion")
+    got = read_table(spark, scratch, "habitacion")
+    assert got.count() == spark.read.parquet(f"{root}/sf0.001/habitacion.parquet").count()
