@@ -5,19 +5,18 @@ single-partition window or one aggregate buffer holding every distinct value
 would put the whole column in one task, so instead:
 
 1. collapse equal values to (value, copies), so a hot value is one row;
-2. range-partition the distinct values (balanced slices, in value order);
-3. count rows per slice (a table with one row per slice) and turn the counts
-   into slice offsets;
-4. inside each slice a running sum gives every value's cumulative count,
-   and the quantile ranks that fall into a value's span are emitted.
+2. take a global running count over the distinct values in value order with
+   the range-sliced running sum (balanced slices plus per-slice offsets);
+3. emit, for each value, the quantile ranks that fall into its span of
+   cumulative counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICES = 64
+from clinicflow.operators.ids import SLICES, global_running_sum
 
 
 def exact_rank_quantiles(values: DataFrame, col: str, steps: int, slices: int = SLICES) -> DataFrame:
@@ -28,21 +27,13 @@ def exact_rank_quantiles(values: DataFrame, col: str, steps: int, slices: int =
     """
     dist = (values.where(F.col(col).isNotNull())
             .groupBy(col).agg(F.count(F.lit(1)).alias("_n")))
-    sliced = dist.repartitionByRange(slices, col).withColumn("_slice", F.spark_partition_id())
-    per_slice = sliced.groupBy("_slice").agg(F.sum("_n").alias("_slice_n"))
-    # one row per slice: the running total over slices is tiny
-    offsets = per_slice.select(
-        "_slice",
-        (F.sum("_slice_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
-         ).alias("_before"),
-        F.sum("_slice_n").over(Window.partitionBy(F.lit(1))).alias("_total"),
-    ).fillna(0, ["_before"])
-    within = Window.partitionBy("_slice").orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
-    cum = (sliced.join(F.broadcast(offsets), "_slice")
-           .withColumn("_cum", F.col("_before") + F.sum("_n").over(within)))
-    # k-th quantile rank is ceil(k * total / steps); it lies in (cum - n, cum]
-    # for k in [steps*(cum-n) div total + 1, steps*cum div total]
-    lo = F.expr(f"CAST(({steps} * (_cum - _n)) div _total AS INT) + 1")
-    hi = F.least(F.expr(f"CAST(({steps} * _cum) div _total AS INT)"), F.lit(steps - 1))
+    cum = global_running_sum(dist, [col], F.col("_n"), "_cum", slices)
+    total = dist.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return cum.select(F.lit(None).cast("int").alias("k"), F.col(col)).where(F.lit(False))
+    # the k-th quantile rank is ceil(k * total / steps); it lies in (cum - n, cum]
+    # for k in [steps * (cum - n) div total + 1, steps * cum div total]
+    lo = F.expr(f"CAST(({steps} * (_cum - _n)) div {total} AS INT) + 1")
+    hi = F.least(F.expr(f"CAST(({steps} * _cum) div {total} AS INT)"), F.lit(steps - 1))
     return (cum.where(lo <= hi)
             .select(F.explode(F.sequence(lo, hi)).alias("k"), F.col(col)))
