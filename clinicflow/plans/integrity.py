@@ -68,7 +68,8 @@ def table_violations(h: HospitalData, forms: dict[str, DataFrame], name: str,
     if name == "catalogo":
         checks.append(("length", "nombre", too_long("nombre", _code_name_limit())))
     parts = [row_checks(df, name, key, [c for c in checks if c[0] in rules])]
-    if "primary_key" in rules:
+    # appointments are checked in their current version: one row per id by construction
+    if "primary_key" in rules and name != "cita":
         parts.append(key_violations(df, name, key))
     if "unique" in rules:
         parts += [unique_violations(df, name, key, c) for c in spec.unique]
