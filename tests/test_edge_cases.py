@@ -174,3 +174,26 @@ def test_unknown_ids_get_defaults(spark, tiny):
     assert set(per_appt) == {1, 2, 3, 4, 5, 6, 7} and per_appt[4] == 0
     units = {x.id_unidad: x.total for x in m.unit_stock_total(spark, tiny).collect()}
     assert units == {1: 10, 2: 5, 3: 0}
+
+
+def test_nulls_and_equal_dates_pass_the_constraints(spark, tiny):
+    from clinicflow.plans.integrity import integrity_violations
+    got = {tuple(x) for x in integrity_violations(spark, tiny).collect()}
+    # two null identity numbers, a null gender, a link with a null person and a
+    # same-day stay are all valid; only the appointment of unknown patient 99 is not
+    assert got == {("cita", "foreign_key", "id_persona", "7")}
+
+
+def test_unguarded_admission_to_an_occupied_room_is_accepted(spark, tiny, scratch):
+    from clinicflow.plans import changes
+    from clinicflow.sources.tables import HospitalData
+    h = HospitalData(spark, tiny)
+    requests = spark.createDataFrame(
+        [(1, 4, 2, 50, D(2026, 6, 1), TS(2026, 6, 1, 8, 0))],
+        "request_seq long, id_paciente long, id_habitacion long, id_medico long, fechaingreso date, "
+        "registrado timestamp_ntz")
+    rooms = changes.admit_patients(spark, h.habitacion(), h.raw("hospitalizacion"), requests,
+                                   out=f"{scratch}/adm")
+    assert {x.id_habitacion: x.disponible for x in rooms.collect()} == {1: True, 2: False, 3: True}
+    new = spark.read.parquet(f"{scratch}/adm/hospitalizacion").collect()
+    assert [(x.id_hospitalizacion, x.id_paciente, x.id_habitacion, x.fechaalta) for x in new] == [(4, 4, 2, None)]
