@@ -21,6 +21,7 @@ from clinicflow.operators.versions import distinct_by_key, latest_version
 from clinicflow.schema import FIXED_TABLES, SCHEMAS
 
 _ROW_COUNTS: dict[str, int] = {}
+CATALOG_PREFIX = "catalog:"
 
 
 def table_path(base: str, name: str) -> str:
@@ -31,8 +32,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table under its declared schema.
 
     The table is ``{base}/{name}.parquet`` (a file or a folder of files) or,
-    failing that, a folder ``{base}/{name}``.
+    failing that, a folder ``{base}/{name}``; with ``base = "catalog:<db>"``
+    it is the catalog table ``<db>.<name>`` (see :mod:`clinicflow.sources.layout`).
     """
+    if base.startswith(CATALOG_PREFIX):
+        database = base[len(CATALOG_PREFIX):]
+        return spark.table(f"{database}.{name}").select(*SCHEMAS[name].fieldNames())
     reader = spark.read.schema(SCHEMAS[name])
     try:
         return reader.parquet(table_path(base, name))
@@ -100,12 +105,17 @@ class HospitalData:
         return self.raw("cita").dropDuplicates(["id_cita", "registrado"])
 
     def detallecita(self) -> DataFrame:
-        """Appointment lines with exact repeats collapsed."""
-        return distinct_by_key(self.raw("detallecita"), "id_detallecita")
+        """Appointment lines with exact repeats collapsed.
+
+        Copies share their appointment too, so the collapse groups by
+        (id_cita, id_detallecita): on tables bucketed by appointment it needs
+        no shuffle.
+        """
+        return self.raw("detallecita").dropDuplicates(["id_cita", "id_detallecita"])
 
     def receta(self) -> DataFrame:
-        """Prescriptions with exact repeats collapsed."""
-        return distinct_by_key(self.raw("receta"), "id_receta")
+        """Prescriptions with exact repeats collapsed (grouped with their line, as above)."""
+        return self.raw("receta").dropDuplicates(["id_detallecita", "id_receta"])
 
     def hospitalizacion(self) -> DataFrame:
         """Stays with exact repeats collapsed."""

@@ -16,7 +16,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     spark = build_session("local[8]", "clinicflow-tests", shuffle_partitions=8,
-                          conf={"spark.driver.memory": "8g"})
+                          conf={"spark.driver.memory": "8g",
+                                "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="clinicflow-wh-", dir="/tmp")})
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="clinicflow-ckpt-", dir="/tmp"))
     yield spark
