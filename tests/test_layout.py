@@ -6,13 +6,12 @@ import io
 import pytest
 
 from clinicflow.functions import metrics as m
-from clinicflow.plans import analytics as a
-from clinicflow.plans import reports as r
 from clinicflow.sources.layout import publish_tables
+from tests.test_oracle_analytics import CASES as ANALYTICS
+from tests.test_oracle_reports import CASES as REPORTS
 
-QUERIES = [m.total_paid_by_person, m.average_payment, m.prescriptions_per_appointment,
-           r.appointment_payments, r.latest_appointment, a.patient_billing_summary,
-           a.monthly_revenue_by_method]
+QUERIES = ([fn for name, (fn, _) in sorted(REPORTS.items()) if name != "insert_specialties"]
+           + [fn for _, fn in sorted(ANALYTICS.items())])
 
 
 @pytest.fixture(scope="module")
