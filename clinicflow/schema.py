@@ -1,7 +1,7 @@
 """Declared schemas and constraints of the hospital tables.
 
 Parquet stores no keys, NOT NULL flags or foreign keys, so every table carries
-its declared contract here.  Reading applies the schema (no inference), and
+its declared shape and constraints here.  Reading applies the schema (no inference), and
 the checks in :mod:`clinicflow.operators.checks` enforce the rest.
 """
 
