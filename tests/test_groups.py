@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 
+from clinicflow.operators import graph
 from clinicflow.operators.graph import connected_groups
 from clinicflow.plans import analytics as a
 
@@ -45,6 +46,18 @@ def test_connected_groups_small(spark):
     assert got == union_find_groups(edges)
 
 
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    state = graph._state
+    monkeypatch.setattr(graph, "_contract", lambda batches: batches)  # the steps alone must converge
+    monkeypatch.setattr(graph, "_state", lambda links: rounds.append(1) or state(links))
+    order = [(i * 61) % 300 for i in range(300)]  # neighbours in the chain have far-apart ids
+    edges = [(m, k) for i, m in enumerate(order) for k in (i, i + 1)]
+    got = connected_groups(spark.createDataFrame(edges, "m long, k long"), "m", "k")
+    assert {(r.group, r.size) for r in got.collect()} == {(0, 300)}
+    assert len(rounds) <= 20
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_households_match_union_find(spark, root, folder):
     path = f"{root}/{folder}/personacontacto.parquet"
