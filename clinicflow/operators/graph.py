@@ -1,6 +1,6 @@
 """Connected groups of linked records.
 
-``star_links`` turns shared keys into links, one or two for each member and
+``star_pairs`` turns shared keys into links, one or two for each member and
 key, never all pairs of a key's members.  ``connected_roots`` then follows
 links of any shape to the smallest id of each group by alternating two steps:
 every record's larger neighbours, then its smaller ones, are linked to the
@@ -24,18 +24,23 @@ from pyspark.sql import functions as F
 from clinicflow.session import reliable_checkpoints
 
 
-def star_links(memberships: DataFrame, member: str, key: list[str], slices: int | None = None) -> DataFrame:
-    """Links (a, b), a > b, that connect all members sharing a non-null ``key``.
+def star_pairs(memberships: DataFrame, member: str, key: list[str], slices: int | None = None) -> DataFrame:
+    """Pairs (a, b), a > b, that connect all members sharing a non-null ``key``, once for each key.
 
-    Members of a key are dealt to slices; each links to the smallest of its
-    slice, and these to the smallest of the key.
+    Members of a key are dealt to slices; each is paired with the smallest of
+    its slice, and these with the smallest of the key.
     """
     slices = slices or int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (memberships.select(F.col(member).alias("a"), *key).dropna()
             .withColumn("_slice", F.pmod(F.xxhash64("a"), F.lit(slices))))
     near = rows.withColumn("b", F.min("a").over(Window.partitionBy(*key, "_slice")))
     heads = near.where("a = b").select("a", *key).withColumn("b", F.min("a").over(Window.partitionBy(*key)))
-    return near.select("a", "b").union(heads.select("a", "b")).where("a > b").distinct()
+    return near.select("a", "b").union(heads.select("a", "b")).where("a > b")
+
+
+def star_links(memberships: DataFrame, member: str, key: list[str], slices: int | None = None) -> DataFrame:
+    """The distinct pairs of :func:`star_pairs`."""
+    return star_pairs(memberships, member, key, slices).distinct()
 
 
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
