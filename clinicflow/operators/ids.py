@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 
 from clinicflow.session import reliable_checkpoints
 
-SLICES = 64
 
-
-def _slices(df: DataFrame, order: list[str], slices: int) -> DataFrame:
+def _slices(df: DataFrame, order: list[str], slices: int | None) -> DataFrame:
+    """Add ``_slice``: by default as many slices as the session has shuffle partitions."""
     reliable_checkpoints(df)
+    slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (df.repartitionByRange(slices, *order)
             .withColumn("_slice", F.spark_partition_id()).checkpoint())
 
 
 def global_running_sum(df: DataFrame, order: list[str], value: Column, out: str,
-                       slices: int = SLICES) -> DataFrame:
+                       slices: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including this one in ``order``.
 
     ``order`` must be a total order (ties broken by a key).
@@ -43,7 +43,7 @@ def global_running_sum(df: DataFrame, order: list[str], value: Column, out: str,
             .drop("_slice", "_off", "_val"))
 
 
-def global_row_number(df: DataFrame, order: list[str], out: str = "rn", slices: int = SLICES) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[str], out: str = "rn", slices: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` (a total order)."""
     return global_running_sum(df, order, F.lit(1).cast("long"), out, slices)
 
@@ -55,7 +55,7 @@ def next_ids(df: DataFrame, order: list[str], start_after, out: str) -> DataFram
 
 
 def previous_in_group(df: DataFrame, group: str, order: list[str], carry: list[str],
-                      prefix: str = "prev_", slices: int = SLICES) -> DataFrame:
+                      prefix: str = "prev_", slices: int | None = None) -> DataFrame:
     """Add ``prefix + c`` for each ``carry`` column: its value on the previous row of the
     same ``group`` in ``order`` (null on a group's first row).
 

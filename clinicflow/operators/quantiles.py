@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.operators.ids import SLICES, global_running_sum
+from clinicflow.operators.ids import global_running_sum
 
 
-def exact_rank_quantiles(values: DataFrame, col: str, steps: int, slices: int = SLICES) -> DataFrame:
+def exact_rank_quantiles(values: DataFrame, col: str, steps: int, slices: int | None = None) -> DataFrame:
     """For k = 1..steps-1: the smallest value v with at least k/steps of rows <= v.
 
     Returns (k int, value).  ``values`` has one row per observation in ``col``;
@@ -28,7 +28,7 @@ def exact_rank_quantiles(values: DataFrame, col: str, steps: int, slices: int =
     dist = (values.where(F.col(col).isNotNull())
             .groupBy(col).agg(F.count(F.lit(1)).alias("_n")))
     cum = global_running_sum(dist, [col], F.col("_n"), "_cum", slices)
-    total = dist.agg(F.sum("_n")).first()[0] or 0
+    total = cum.agg(F.max("_cum")).first()[0] or 0  # read from the stored slices, not from the input again
     if total == 0:
         return cum.select(F.lit(None).cast("int").alias("k"), F.col(col)).where(F.lit(False))
     # the k-th quantile rank is ceil(k * total / steps); it lies in (cum - n, cum]
