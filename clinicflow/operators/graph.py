@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from clinicflow.session import reliable_checkpoints
 
 
+PER_TASK = 500_000  # links that one task contracts in memory
+
+
 def star_pairs(memberships: DataFrame, member: str, key: list[str], slices: int | None = None) -> DataFrame:
     """Pairs (a, b), a > b, that connect all members sharing a non-null ``key``, once for each key.
 
@@ -66,8 +69,11 @@ def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": some, "b": [root(x) for x in some]}).query("a != b")
 
 
-def _shorter(links: DataFrame) -> DataFrame:
-    return links.where("a > b").distinct().mapInPandas(_contract, "a long, b long").checkpoint()
+def _shorter(links: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """About ``n`` links, contracted by as many tasks as they need; and the number of tasks."""
+    tasks = -(-n // PER_TASK) or 1
+    return (links.where("a > b").distinct().coalesce(tasks)
+            .mapInPandas(_contract, "a long, b long").checkpoint()), tasks
 
 
 def _state(links: DataFrame) -> tuple:
@@ -80,18 +86,17 @@ def connected_roots(links: DataFrame) -> DataFrame:
     ``links`` has two long id columns, ``a`` and ``b``, in any order and with repeats.
     """
     reliable_checkpoints(links)
-    links = _shorter(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint()
+    links, tasks = _shorter(links, links.count())
     before, now = None, _state(links)
-    while now != before:
+    while now != before and tasks > 1:  # one task has followed every link already
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).checkpoint()
         larger = (links.withColumnsRenamed({"a": "up", "b": "a"}).join(lowest, "a")
                   .select(F.col("up").alias("a"), F.col("low").alias("b")).distinct().checkpoint())
         lowest = larger.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
-        links = _shorter(larger.join(lowest, "a")
-                         .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
-                                                   F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x"))
-                         .select("x.*"))
+        pairs = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
+        links, tasks = _shorter(larger.join(lowest, "a").select(F.explode(pairs).alias("x")).select("x.*"), now[0])
         before, now = now, _state(links)
     return links
 

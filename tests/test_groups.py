@@ -51,6 +51,7 @@ def test_long_chain_takes_few_rounds(spark, monkeypatch):
     state = graph._state
     monkeypatch.setattr(graph, "_contract", lambda batches: batches)  # the steps alone must converge
     monkeypatch.setattr(graph, "_state", lambda links: rounds.append(1) or state(links))
+    monkeypatch.setattr(graph, "PER_TASK", 100)
     order = [(i * 61) % 300 for i in range(300)]  # neighbours in the chain have far-apart ids
     edges = [(m, k) for i, m in enumerate(order) for k in (i, i + 1)]
     got = connected_groups(spark.createDataFrame(edges, "m long, k long"), "m", "k")
@@ -58,6 +59,14 @@ def test_long_chain_takes_few_rounds(spark, monkeypatch):
     assert len(rounds) <= 20
 
 
+def test_links_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PER_TASK", 50)
+    edges = [(m, k) for m in range(400) for k in (m * 7 % 150, 1000 + m * 11 % 170)] + [(m, -1) for m in range(500, 700)]
+    got = {r.m: (r.group, r.size) for r in
+           connected_groups(spark.createDataFrame(edges, "m long, k long"), "m", "k").collect()}
+    assert got == union_find_groups(edges)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_households_match_union_find(spark, root, folder):
     path = f"{root}/{folder}/personacontacto.parquet"
