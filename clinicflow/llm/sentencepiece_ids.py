@@ -13,8 +13,8 @@ shortest-path problem, so a long text can be cut anywhere:
 
 No piece of the vocabulary reaches from one word into the next, so inside a part
 only the words at its edges need the lattice; the library encodes all between.
-Shorter documents are one part without edges.  If a text's parts leave more or
-less than one piece for an edge, which equal scores could cause, it is encoded whole.
+Only those words cost anything in steps 1 and 2, which run where the text lies;
+the parts are then dealt to all tasks for step 3.  Shorter documents are one part.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.tables import read, tokenizer_file
-from clinicflow.session import reliable_checkpoints
 
 MODEL = "piece_bpe_32k.model"
 PART = 20_000
@@ -93,11 +93,11 @@ def _lattice(path: str) -> Lattice:
     return Lattice(path)
 
 
-def _window(text: str, k: int, size: int, longest: int) -> tuple[str, int, int]:
-    """Part ``k`` with a piece's length of context on both sides, and its edges in there."""
-    begin, end = k * size, min(len(text), (k + 1) * size)
-    left = max(0, begin - longest)
-    return text[left:end + longest], begin - left, end - left
+def windows(text: str, size: int, longest: int) -> Iterator[tuple[str, int, int]]:
+    """Each part with a piece's length of context on both sides, and where its edges are in there."""
+    for begin in range(0, len(text), size):
+        left, end = max(0, begin - longest), min(len(text), begin + size)
+        yield text[left:end + longest], begin - left, end - left
 
 
 def _words(text: str, begin: int, end: int) -> list[int]:
@@ -128,16 +128,15 @@ def transfer(lat: Lattice, text: str, begin: int, end: int) -> list[tuple[State,
     return found
 
 
-def combine(matrices: list[list[tuple[State, State]]]) -> list[State] | None:
-    """The piece over each edge of a text, from its parts' matrices; None if not unique."""
+def combine(matrices: list[list[tuple[State, State]]]) -> list[State]:
+    """The piece over each edge of a text, from its parts' matrices."""
     ahead = [{(0, "")}]
     for m in matrices:
         ahead.append({b for a, b in m if a in ahead[-1]})
     back = [{s for s in ahead[-1] if s[0] == 0}]
     for m in reversed(matrices):
         back.append({a for a, b in m if b in back[-1]})
-    edges = [a & b for a, b in zip(ahead, reversed(back))]
-    return [next(iter(e)) for e in edges] if all(len(e) == 1 for e in edges) else None
+    return [min(a & b) for a, b in zip(ahead, reversed(back))]  # one piece each
 
 
 def trace(lat: Lattice, text: str, begin: int, end: int, entry: State, leave: State) -> list[int]:
@@ -160,97 +159,76 @@ def trace(lat: Lattice, text: str, begin: int, end: int, entry: State, leave: St
             + lat.ids(pieces(words[-1], None, stop)))
 
 
-def encode_long(docs: DataFrame, path: str, part: int = PART) -> DataFrame:
-    """(key, ids) of each distinct long text in ``docs`` (key, marked), part by part."""
-    state = "struct<o:int,p:string>"
-
-    def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lat = _lattice(path)
-        for b in batches:
-            yield pd.DataFrame({"key": b["key"], "k": b["k"], "m": [
-                [{"a": dict(zip("op", x)), "b": dict(zip("op", y))} for x, y in transfer(lat, *w)]
-                for w in zip(b["text"], b["begin"], b["end"])]})
-
-    @F.pandas_udf(f"array<{state}>")
-    def edges(parts: pd.Series) -> pd.Series:
-        def pair(x: dict) -> tuple[State, State]:
-            return (x["a"]["o"], x["a"]["p"]), (x["b"]["o"], x["b"]["p"])
-        found = [combine([[pair(x) for x in p["m"]] for p in ps]) for ps in parts]
-        return pd.Series([f and [dict(zip("op", s)) for s in f] for f in found])
-
-    def traced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lat = _lattice(path)
-        for b in batches:
-            yield pd.DataFrame({"key": b["key"], "k": b["k"], "ids": [
-                trace(lat, t, s, e, (x["o"], x["p"]), (y["o"], y["p"]))
-                for t, s, e, x, y in zip(b["text"], b["begin"], b["end"], b["x"], b["y"])]})
-
-    longest = _lattice(path).longest
-    n = F.length("marked")
-    begin = F.col("k") * part
-    left = F.greatest(begin - longest, F.lit(0))
-    end = F.least(begin + part, n)
-    parts = (docs.withColumn("k", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / part).cast("int"))))
-             .select("key", "k", F.substring("marked", left + 1, end + longest - left).alias("text"),
-                     (begin - left).cast("int").alias("begin"), (end - left).cast("int").alias("end"))
-             .repartition("key", "k").checkpoint())
-    fitted = (parts.mapInPandas(matrices, f"key string, k int, m array<struct<a:{state},b:{state}>>")
-              .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("k", "m"))).alias("parts"))
-              .select("key", edges("parts").alias("edges")).checkpoint())
-    ids = (parts.join(fitted.where("edges is not null"), "key")
-           .select("key", "k", "text", "begin", "end", F.get("edges", F.col("k")).alias("x"),
-                   F.get("edges", F.col("k") + 1).alias("y"))
-           .mapInPandas(traced, "key string, k int, ids array<int>"))
-    return ids.groupBy("key").agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("k", "ids"))),
-                                                        lambda p: p["ids"])).alias("ids"))
-
-
 def encode(docs: DataFrame, path: str, part: int = PART) -> DataFrame:
-    """Add ``ids``, the model's encoding of ``text``; a null text has no ids.
+    """The ids of ``text`` as rows (all other columns, part, ids), one for each part of a text.
 
-    ``path`` is a BPE model with the identity normaliser.  No begin or end
-    token is added.  A column named ``ids`` is replaced.
+    ``path`` is a BPE model with the identity normaliser.  A text shorter than
+    ``part`` characters is one row, part 0; a null text has no ids.  A text's
+    ids are those of its parts in order; no begin or end token is added.
+    Columns named ``part`` or ``ids`` are replaced.
     """
-    reliable_checkpoints(docs)
+    docs = docs.drop("part", "ids")
+    longest = _lattice(path).longest
 
     @F.pandas_udf("array<int>")
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         library = _lattice(path).library
         for texts in batches:
-            yield pd.Series([library.encode(t) for t in texts])
+            yield pd.Series([np.array(library.encode(t), dtype=np.int32) for t in texts])
+
+    def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lat = _lattice(path)
+        for batch in batches:
+            for key, text in zip(batch["key"], batch["marked"]):
+                found = combine([transfer(lat, *w) for w in windows(text, part, lat.longest)])
+                yield pd.DataFrame({"key": key, "part": range(len(found) - 1), "entry": [o for o, _ in found[:-1]],
+                                    "piece": [p for _, p in found[:-1]], "leave": [o for o, _ in found[1:]]})
+
+    @F.pandas_udf("array<int>")
+    def traced(text: pd.Series, begin: pd.Series, end: pd.Series, entry: pd.Series, piece: pd.Series,
+               leave: pd.Series) -> pd.Series:
+        lat = _lattice(path)
+        return pd.Series([np.array(trace(lat, t, b, e, (o, p), (to, "")), dtype=np.int32)
+                          for t, b, e, o, p, to in zip(text, begin, end, entry, piece, leave)])
 
     is_long = F.coalesce(F.length("text") >= part, F.lit(False))
-    short = docs.where(~is_long).withColumn("ids", whole(F.coalesce("text", F.lit(""))))
-    key = F.sha2("text", 256)
-    marked = F.concat(F.lit(_MARK), F.replace("text", F.lit(" "), F.lit(_MARK)))
-    long = docs.where(is_long).select(key.alias("key"), marked.alias("marked")).dropDuplicates(["key"])
-    found = encode_long(long, path, part).withColumnsRenamed({"key": "_key", "ids": "_ids"})
-    joined = docs.where(is_long).drop("ids").join(found, key == F.col("_key"), "left")
-    left = joined.where("_ids is null").drop("_key", "_ids").withColumn("ids", whole("text"))
-    return short.unionByName(joined.where("_ids is not null").drop("_key").withColumnRenamed("_ids", "ids")).unionByName(left)
+    others = [c for c in docs.columns if c != "text"]
+    short = docs.where(~is_long).select(*others, F.lit(0).alias("part"), whole(F.coalesce("text", F.lit(""))).alias("ids"))
+
+    long = docs.where(is_long).withColumns({
+        "_key": F.sha2("text", 256), "_marked": F.concat(F.lit(_MARK), F.replace("text", F.lit(" "), F.lit(_MARK)))})
+    found = (long.select(F.col("_key").alias("key"), F.col("_marked").alias("marked"))
+             .mapInPandas(edges, "key string, part int, entry int, piece string, leave int")
+             .dropDuplicates(["key", "part"]))
+    n, begin = F.length("_marked"), F.col("_part") * part
+    left, end = F.greatest(begin - longest, F.lit(0)), F.least(begin + part, n)
+    parts = (long.withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / part).cast("int"))))
+             .select(*others, "_key", "_part", F.substring("_marked", left + 1, end + longest - left).alias("_text"),
+                     (begin - left).alias("_begin"), (end - left).alias("_end")))
+    joined = parts.join(found, (F.col("_key") == F.col("key")) & (F.col("_part") == F.col("part")))
+    return short.union(joined.select(*others, "part", traced("_text", "_begin", "_end", "entry", "piece", "leave")))
 
 
 def decode(encoded: DataFrame, path: str, out: str = "decoded") -> DataFrame:
-    """Add ``out``: the text that ``ids`` stand for."""
+    """Add ``out``: the text that the ``ids`` of each part stand for."""
     @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def text(part: pd.Series, ids: pd.Series) -> pd.Series:
         library = _lattice(path).library
-        for ids in batches:
-            yield pd.Series([library.decode(i.tolist()) for i in ids])
+        ahead = library.piece_to_id("a")  # keeps the space in front of a later part
+        return pd.Series([library.decode([ahead, *i.tolist()])[1:] if p else library.decode(i.tolist())
+                          for p, i in zip(part, ids)])
 
-    return encoded.withColumn(out, text("ids"))
+    return encoded.withColumn(out, text("part", "ids"))
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, base: str, folder: str | None = None) -> DataFrame:
-    """Each document as token ids, with the number of tokens."""
+    """Each document as token ids, with their number; a very long one in several rows."""
     ids = encode(docs.select("doc_id", "lang", "source", "text"), tokenizer_file(MODEL, folder))
-    return ids.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    return ids.withColumn("n_tokens", F.size("ids"))
 
 
 def document_ids(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Every document's token ids, and whether decoding them gives its text back."""
+    """Every document's token ids, and the text that they decode to."""
     path = tokenizer_file(MODEL, folder)
-    docs = read(spark, base, "documents").select("doc_id", "text")
-    return decode(encode(docs, path), path).select(
-        "doc_id", F.size("ids").alias("n_tokens"), "ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    ids = encode(read(spark, base, "documents").select("doc_id", "text"), path)
+    return decode(ids, path).withColumn("n_tokens", F.size("ids"))

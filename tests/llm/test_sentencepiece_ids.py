@@ -21,10 +21,7 @@ def lattice(path):
 
 def in_parts(lattice, text, size):
     marked = "▁" + text.replace(" ", "▁")
-    parts = []
-    for begin in range(0, len(marked), size):
-        left, end = max(0, begin - lattice.longest), min(len(marked), begin + size)
-        parts.append((marked[left:end + lattice.longest], begin - left, end - left))
+    parts = list(sp.windows(marked, size, lattice.longest))
     edges = sp.combine([sp.transfer(lattice, *p) for p in parts])
     return [i for p, a, b in zip(parts, edges, edges[1:]) for i in sp.trace(lattice, *p, a, b)]
 
@@ -42,10 +39,13 @@ def test_documents_equal_the_library_and_decode_back(spark, path, lattice):
     texts += [texts[-1], "x" * 700, None, "", " "]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     encoded = sp.decode(sp.encode(docs, path, part=64), path)
-    got = {r.doc_id: r for r in encoded.collect()}
-    assert len(got) == len(texts)
+    rows = sorted(encoded.collect(), key=lambda r: (r.doc_id, r.part))
+    assert encoded.columns == ["doc_id", "part", "ids", "decoded"] and len(rows) > len(texts)
     for i, text in enumerate(texts):
-        assert got[i].ids == lattice.library.encode(text or "") and got[i].decoded == (text or "")
+        own = [r for r in rows if r.doc_id == i]
+        assert [r.part for r in own] == list(range(len(own)))
+        assert [t for r in own for t in r.ids] == lattice.library.encode(text or "")
+        assert "".join(r.decoded for r in own) == (text or "")
 
 
 def test_empty_table(spark, corpus):
