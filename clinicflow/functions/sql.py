@@ -17,45 +17,29 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from clinicflow.functions import metrics
 from clinicflow.plans.views import register_views
 from clinicflow.schema import SCHEMAS
 from clinicflow.sources.tables import HospitalData
 
-# name -> (parameters, return type, body); bodies read the registered views.
-FUNCTIONS = {
-    "totalpagadopersona": (
-        "pid BIGINT", "DECIMAL(20,2)",
-        "SELECT coalesce(sum(d.pago), 0) FROM detallecita d JOIN cita c ON c.id_cita = d.id_cita "
-        "WHERE c.id_persona = pid"),
-    "totalpagadopaciente": (
-        "pid BIGINT", "DECIMAL(20,2)",
-        "SELECT coalesce(sum(d.pago), 0) FROM detallecita d JOIN cita c ON c.id_cita = d.id_cita "
-        "WHERE c.id_persona = pid"),
-    "estacontratado": (
-        "idmed BIGINT, as_of DATE DEFAULT current_date()", "BOOLEAN",
-        "SELECT count(*) > 0 FROM contratacion k WHERE k.id_personalmedico = idmed "
-        "AND (k.fechafin IS NULL OR k.fechafin >= as_of)"),
-    "cantidadmedicamentosunidad": (
-        "unid BIGINT", "BIGINT",
-        "SELECT coalesce(sum(e.cantidad), 0) FROM existencia e "
-        "WHERE e.id_unidad = unid AND e.id_medicamento IS NOT NULL"),
-    "citascompletadasmedico": (
-        "mid BIGINT, estado_buscado STRING DEFAULT 'Completada'", "BIGINT",
-        "SELECT count(*) FROM cita c WHERE c.id_medico = mid AND c.estado = estado_buscado"),
-    "promediopagopaciente": (
-        "pid BIGINT", "DECIMAL(14,6)",
-        "SELECT coalesce(CAST(round(sum(d.pago) / count(*), 6) AS DECIMAL(14,6)), 0) "
-        "FROM detallecita d JOIN cita c ON c.id_cita = d.id_cita WHERE c.id_persona = pid"),
-    "stocktotalpormedicamento": (
-        "med_id BIGINT", "BIGINT",
-        "SELECT coalesce(sum(e.cantidad), 0) FROM existencia e WHERE e.id_medicamento = med_id"),
-    "estahospitalizado": (
-        "p_id BIGINT", "BOOLEAN",
-        "SELECT count(*) > 0 FROM hospitalizacion s WHERE s.id_paciente = p_id AND s.fechaalta IS NULL"),
-    "numerorecetascita": (
-        "cita_id BIGINT", "BIGINT",
-        "SELECT count(*) FROM receta r JOIN detallecita d ON d.id_detallecita = r.id_detallecita "
-        "WHERE d.id_cita = cita_id"),
+# SQL name -> (metric, its id column, its value column)
+METRICS = {
+    "totalpagadopersona": (metrics.total_paid_by_person, "id_persona", "total"),
+    "totalpagadopaciente": (metrics.total_paid_by_patient, "id_persona", "total_pagado"),
+    "cantidadmedicamentosunidad": (metrics.unit_stock_total, "id_unidad", "total"),
+    "promediopagopaciente": (metrics.average_payment, "id_persona", "promedio"),
+    "stocktotalpormedicamento": (metrics.drug_stock_total, "id_medicamento", "total"),
+    "estahospitalizado": (metrics.is_hospitalized, "id_persona", "hospitalizado"),
+    "numerorecetascita": (metrics.prescriptions_per_appointment, "id_cita", "recetas"),
+}
+
+# Functions whose second argument changes what is counted, so no stored metric can serve them.
+WITH_ARGUMENT = {
+    "estacontratado": ("fecha DATE DEFAULT current_date()", "BOOLEAN",
+                       "SELECT count(*) > 0 FROM contratacion WHERE id_personalmedico = clave "
+                       "AND coalesce(fechafin >= fecha, true)"),
+    "citascompletadasmedico": ("texto STRING DEFAULT 'Completada'", "BIGINT",
+                               "SELECT count(*) FROM cita WHERE id_medico = clave AND estado = texto"),
 }
 
 
@@ -70,13 +54,21 @@ def register_tables(spark: SparkSession, base: str) -> list[str]:
     return list(SCHEMAS) + ["cita_registros"]
 
 
-def register_functions(spark: SparkSession) -> list[str]:
+def register_functions(spark: SparkSession, base: str) -> list[str]:
     """Create the per-key SQL functions (the table views must be registered)."""
-    for name, (params, returns, body) in FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
-    return list(FUNCTIONS)
+    made = dict(WITH_ARGUMENT)
+    for name, (metric, key, value) in METRICS.items():
+        values = metric(spark, base)
+        values.createOrReplaceTempView(f"valores_{name}")
+        kind = values.schema[value].dataType.simpleString()
+        made[name] = ("", kind, f"SELECT coalesce(max({value}), CAST(0 AS {kind})) FROM valores_{name} "
+                                f"WHERE {key} = clave")
+    for name, (more, returns, body) in made.items():
+        arguments = ", ".join(["clave BIGINT", *[more] * bool(more)])
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({arguments}) RETURNS {returns} RETURN {body}")
+    return list(made)
 
 
 def register_sql(spark: SparkSession, base: str) -> list[str]:
     """Register tables, views and functions for the tables under ``base``."""
-    return register_tables(spark, base) + register_views(spark, base) + register_functions(spark)
+    return register_tables(spark, base) + register_views(spark, base) + register_functions(spark, base)
