@@ -16,6 +16,7 @@ check whose outcome is unknown because of nulls passes.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,26 +36,34 @@ def _violation(table: str, rule: str, column: str, key: str) -> Column:
 
 
 def row_checks(df: DataFrame, table: str, key: str, checks: Iterable[tuple[str, str, Column]]) -> DataFrame:
-    """Evaluate row-local ``(rule, column, failed)`` checks in one pass."""
+    """Evaluate row-local ``(rule, column, failed)`` checks in one pass.
+
+    Only violating rows are shuffled, to count exact repeats once.
+    """
     items = [F.when(failed, _violation(table, rule, column, key)) for rule, column, failed in checks]
     if not items:
         return empty_violations(df)
-    return (df.select(F.explode(F.array(*items)).alias("v")).where(F.col("v").isNotNull())
+    broken = reduce(lambda a, b: a | b, [F.coalesce(failed, F.lit(False)) for _, _, failed in checks])
+    return (df.where(broken).dropDuplicates().select(F.explode(F.array(*items)).alias("v")).where(F.col("v").isNotNull())
             .select("v.*"))
 
 
 def key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Key values carried by two or more different rows (``df`` holds distinct rows)."""
-    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1).select(_violation(table, "primary_key", key, key).alias("v"))
+    """Key values carried by two or more different rows."""
+    return (_held_by_different_rows(df, key).select(_violation(table, "primary_key", key, key).alias("v"))
             .select("v.*"))
 
 
+def _held_by_different_rows(df: DataFrame, column: str) -> DataFrame:
+    """Non-null values of ``column`` that rows which are no exact repeats share."""
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    return (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.min(row).alias("_a"), F.max(row).alias("_b"))
+            .where("_a != _b").select(column))
+
+
 def unique_violations(df: DataFrame, table: str, key: str, column: str) -> DataFrame:
     """Rows whose non-null ``column`` value is shared with another row."""
-    shared = (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select(column))
-    return (df.join(shared, column, "left_semi")
+    return (df.join(_held_by_different_rows(df, column), column, "left_semi").dropDuplicates()
             .select(_violation(table, "unique", column, key).alias("v")).select("v.*"))
 
 
@@ -62,7 +71,7 @@ def foreign_key_violations(df: DataFrame, table: str, key: str, column: str, par
     """Rows whose non-null ``column`` finds no row in ``parent_keys`` (one column)."""
     parent = parent_keys.select(parent_keys.columns[0]).where(F.col(parent_keys.columns[0]).isNotNull())
     parent = parent.withColumnRenamed(parent.columns[0], column)
-    return (df.where(F.col(column).isNotNull()).join(parent, column, "left_anti")
+    return (df.where(F.col(column).isNotNull()).join(parent, column, "left_anti").dropDuplicates()
             .select(_violation(table, "foreign_key", column, key).alias("v")).select("v.*"))
 
 

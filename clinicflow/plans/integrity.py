@@ -34,8 +34,8 @@ def _code_name_limit() -> Column:
 
 
 def checked_forms(h: HospitalData) -> dict[str, DataFrame]:
-    """Each table as it is checked: distinct rows, appointments in current version."""
-    forms = {name: h.raw(name).dropDuplicates() for name in SPECS if name != "cita"}
+    """Each table as it is checked: rows as stored, appointments in current version."""
+    forms = {name: h.raw(name) for name in SPECS if name != "cita"}
     forms["cita"] = h.cita()
     return forms
 
