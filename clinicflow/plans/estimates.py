@@ -1,6 +1,6 @@
 """Approximate aggregates and sampling.
 
-Sketches are merged map-side (HyperLogLog for distinct counts, quantile
+Sketches are merged map-side (theta sketches for distinct counts, quantile
 summaries for percentiles), so a hot key costs no more than a cold one.
 Where an exact answer is as cheap as a sketch - the per-drug counts live on a
 fixed formulary - the exact count is used.
@@ -11,30 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.operators.joins import checked_broadcast
-from clinicflow.session import reliable_checkpoints
 from clinicflow.sources.tables import HospitalData
 
 
-def approx_distinct_patients_by_doctor(spark: SparkSession, base: str, rsd: float = 0.01,
-                                       exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct patients per doctor (HyperLogLog, ``rsd`` relative error).
+def approx_distinct_patients_by_doctor(spark: SparkSession, base: str, log_entries: int = 12) -> DataFrame:
+    """Approximate distinct patients per doctor, in one pass.
 
-    Doctors whose estimate is under ``exact_below`` are recounted exactly, so
-    small counts carry no sketch error.  The recount reads only those
-    doctors' rows (a broadcast semi join, no shuffle of the big side by
-    doctor) and counts distinct (doctor, patient) pairs.
+    A theta sketch keeps the smallest hashes, so a doctor with fewer than
+    2 ** ``log_entries`` patients is counted exactly and takes no more room than
+    these; beyond that the relative error is about 2 ** (-``log_entries`` / 2).
     """
-    reliable_checkpoints(spark)
-    h = HospitalData(spark, base)
-    rows = h.raw("cita").select("id_medico", "id_persona").where(F.col("id_medico").isNotNull())
-    est = rows.groupBy("id_medico").agg(F.approx_count_distinct("id_persona", rsd).alias("est")).checkpoint()
-    small = est.where(F.col("est") < exact_below).select("id_medico")
-    exact = (rows.join(checked_broadcast(small, small.count()), "id_medico", "left_semi")
-             .where(F.col("id_persona").isNotNull()).distinct()
-             .groupBy("id_medico").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "id_medico", "left")
-            .select("id_medico", F.coalesce("exact", "est").cast("long").alias("pacientes_aprox")))
+    rows = HospitalData(spark, base).raw("cita").where(F.col("id_medico").isNotNull())
+    return (rows.groupBy("id_medico").agg(F.theta_sketch_agg("id_persona", log_entries).alias("s"))
+            .select("id_medico", F.theta_sketch_estimate("s").cast("long").alias("pacientes_aprox")))
 
 
 def approx_payment_quantiles_by_method(spark: SparkSession, base: str, accuracy: int = 1000) -> DataFrame:
