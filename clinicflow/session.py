@@ -8,6 +8,7 @@ must be given one by its owner.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,11 +47,12 @@ def build_session(master: str | None = None, app: str = "clinicflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Without it, the session's warehouse folder (where managed tables go) is
-    used, which a cluster also places on shared storage.
+    Without it, a session on one machine uses its warehouse folder (where
+    managed tables go); on a cluster that may be one machine's own disk, so the
+    setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(

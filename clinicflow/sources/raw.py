@@ -18,6 +18,10 @@ from pyspark.sql import types as T
 from clinicflow.schema import SCHEMAS
 
 TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+# A cast alone would take a part for the whole: '2025' for the first of January.
+_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+FULL_PATTERNS = {T.DateType: _DAY + "$",
+                 T.TimestampNTZType: _DAY + r"[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?$"}
 TIME_COLUMNS = {("catalogo", "horainicio"), ("catalogo", "horafin")}
 
 
@@ -41,7 +45,8 @@ def _convert(name: str, col: str, target: T.DataType) -> Column:
         # parse wide, then round to the declared scale; overflow stays null
         wide = text.try_cast(T.DecimalType(38, 10))
         return F.round(wide, target.scale).try_cast(target)
-    return text.try_cast(target)
+    pattern = FULL_PATTERNS.get(type(target))
+    return F.when(text.rlike(pattern), text.try_cast(target)) if pattern else text.try_cast(target)
 
 
 def coerce_types(raw: DataFrame, name: str) -> DataFrame:
@@ -55,11 +60,13 @@ def coerce_types(raw: DataFrame, name: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, base: str) -> DataFrame:
-    """Every table scanned under its declared schema: rows and declared columns."""
+    """Every table scanned under its declared schema: rows, declared columns and non-null values."""
     from functools import reduce
 
     from clinicflow.sources.tables import read_table
     parts = [read_table(spark, base, name).agg(
         F.lit(name).alias("tabla"), F.count(F.lit(1)).alias("filas"),
-        F.lit(len(SCHEMAS[name].fields)).cast("int").alias("columnas")) for name in SCHEMAS]
+        F.lit(len(SCHEMAS[name].fields)).cast("int").alias("columnas"),
+        sum((F.count(F.col(c)) for c in SCHEMAS[name].fieldNames()), F.lit(0)).cast("long").alias("valores"))
+        for name in SCHEMAS]
     return reduce(DataFrame.unionByName, parts)

@@ -55,3 +55,14 @@ def test_tables_may_be_folders(spark, root, scratch):
     spark.read.parquet(f"{root}/sf0.001/habitacion.parquet").repartition(3).write.parquet(f"{scratch}/habitacion")
     got = read_table(spark, scratch, "habitacion")
     assert got.count() == spark.read.parquet(f"{root}/sf0.001/habitacion.parquet").count()
+
+
+def test_part_of_a_date_is_no_date(spark):
+    # made-up feed rows
+    rows = [("1", "2", "3", "4", day, None, at) for day, at in [
+        ("2025", "2025-01-01 10:00:00"), ("2025-3", "2025-01-01"), ("2025-01-01T10", "2025-01-01T10:00"),
+        ("2025-01-31", "2025-01-01 10:00:00.5")]]
+    raw = spark.createDataFrame(rows, "id_hospitalizacion string, id_paciente string, id_habitacion string, "
+                                      "id_medico string, fechaingreso string, fechaalta string, registrado string")
+    got = [sorted(r.errores_tipo) for r in coerce_types(raw, "hospitalizacion").collect()]
+    assert got == [["fechaingreso"], ["fechaingreso", "registrado"], ["fechaingreso"], []]
