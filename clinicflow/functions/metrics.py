@@ -37,7 +37,7 @@ def payments_by_person(h: HospitalData) -> DataFrame:
     per_cita = h.detallecita().groupBy("id_cita").agg(
         F.sum("pago").alias("s"), F.count(F.lit(1)).alias("n"))
     return (
-        per_cita.join(h.cita().select("id_cita", "id_persona"), "id_cita")
+        per_cita.join(h.cita("id_persona").select("id_cita", "id_persona"), "id_cita")
         .groupBy("id_persona")
         .agg(F.sum("s").cast("decimal(20,2)").alias("total"), F.sum("n").alias("lineas"))
     )
@@ -82,7 +82,7 @@ def unit_stock_total(spark: SparkSession, base: str) -> DataFrame:
 def completed_appointments(spark: SparkSession, base: str, status: str = "Completada") -> DataFrame:
     """Current appointments per doctor whose status equals ``status`` exactly."""
     h = HospitalData(spark, base)
-    done = (h.cita().where(F.col("estado") == F.lit(status))
+    done = (h.cita("id_medico", "estado").where(F.col("estado") == F.lit(status))
             .groupBy("id_medico").agg(F.count(F.lit(1)).alias("total")))
     return with_default(h.personalmedico(), "id_personalmedico", done, "total",
                         F.lit(0).cast("long"), fact_key="id_medico")

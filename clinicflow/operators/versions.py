@@ -16,7 +16,8 @@ def latest_version(df: DataFrame, key: str, order: str) -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``order`` value.
 
     Rows equal in (key, order) must be copies.  ``max`` over a struct led by
-    ``order`` picks the whole winning row in one hash aggregate.
+    ``order`` picks the whole winning row in one aggregation; select the needed
+    columns first, as a packed row cannot be pruned.
     """
     others = [c for c in df.columns if c not in (key, order)]
     packed = F.struct(F.col(order), *[F.col(c) for c in others]).alias("_v")

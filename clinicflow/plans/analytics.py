@@ -35,7 +35,7 @@ def status_key(c: str = "estado") -> Column:
 
 
 def _lines_with_appointment(h: HospitalData, *cita_cols: str) -> DataFrame:
-    return h.detallecita().join(h.cita().select("id_cita", *cita_cols), "id_cita")
+    return h.detallecita().join(h.cita(*cita_cols).select("id_cita", *cita_cols), "id_cita")
 
 
 def monthly_revenue_by_method(spark: SparkSession, base: str) -> DataFrame:
@@ -72,7 +72,7 @@ def patient_billing_summary(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.sum("pago").alias("pagado"), F.count(F.lit(1)).alias("n_lineas"), F.sum("costo").alias("costo"))
     )
     per_person = (
-        h.cita().select("id_cita", "id_persona", "fechahora")
+        h.cita("id_persona", "fechahora").select("id_cita", "id_persona", "fechahora")
         .join(per_cita, "id_cita", "left")
         .groupBy("id_persona")
         .agg(F.count(F.lit(1)).alias("citas"), F.sum("n_lineas").alias("lineas"),
@@ -179,7 +179,7 @@ def unit_inventory_summary(spark: SparkSession, base: str) -> DataFrame:
 def appointment_status_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Appointments per month and stored status, with the status's share of the month."""
     h = HospitalData(spark, base)
-    counts = h.cita().groupBy(month("fechahora").alias("mes"), "estado").agg(
+    counts = h.cita("fechahora", "estado").groupBy(month("fechahora").alias("mes"), "estado").agg(
         F.count(F.lit(1)).alias("citas"))
     # the aggregated table has one row per (month, status): a window per month is small
     month_total = F.sum("citas").over(Window.partitionBy("mes"))
@@ -282,7 +282,7 @@ def salary_cost_by_specialty(spark: SparkSession, base: str, as_of=DATA_CUT) ->
 def doctor_distinct_patients(spark: SparkSession, base: str) -> DataFrame:
     """Distinct patients per doctor over current appointments in any status."""
     h = HospitalData(spark, base)
-    pairs = h.cita().select(F.col("id_medico").alias("id_personalmedico"), "id_persona").distinct()
+    pairs = h.cita("id_medico", "id_persona").select(F.col("id_medico").alias("id_personalmedico"), "id_persona").distinct()
     counts = pairs.groupBy("id_personalmedico").agg(F.count(F.lit(1)).alias("pacientes"))
     return with_default(h.personalmedico(), "id_personalmedico", counts, "pacientes",
                         F.lit(0).cast("long"))
@@ -537,7 +537,7 @@ def prescription_cost_by_specialty(spark: SparkSession, base: str) -> DataFrame:
     per_cita = (per_line.join(h.detallecita().select("id_detallecita", "id_cita"), "id_detallecita")
                 .groupBy("id_cita").agg(F.sum("c").alias("c"), F.sum("n").alias("n")))
     doctors = h.personalmedico().select(F.col("id_personalmedico").alias("id_medico"), "id_especialidad")
-    per_code = (per_cita.join(h.cita().select("id_cita", "id_medico", "fechahora"), "id_cita")
+    per_code = (per_cita.join(h.cita("id_medico", "fechahora").select("id_cita", "id_medico", "fechahora"), "id_cita")
                 .join(doctors, "id_medico")
                 .groupBy(month("fechahora").alias("mes"), "id_especialidad")
                 .agg(F.sum("c").alias("c"), F.sum("n").alias("n")))

@@ -167,7 +167,7 @@ def top_prescribed_drugs(spark: SparkSession, base: str, n: int = 10) -> DataFra
 def appointment_payments(spark: SparkSession, base: str) -> DataFrame:
     """Every appointment line with patient name, doctor name, reason and payment."""
     h = HospitalData(spark, base)
-    cita = h.cita().select("id_cita", "id_persona", "id_medico")
+    cita = h.cita("id_persona", "id_medico").select("id_cita", "id_persona", "id_medico")
     patients = h.persona().select("id_persona", F.col("nombre").alias("paciente"))
     return (
         h.detallecita().join(cita, "id_cita")

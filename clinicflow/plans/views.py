@@ -50,7 +50,7 @@ def view_prescription_details(spark: SparkSession, base: str) -> DataFrame:
     h = HospitalData(spark, base)
     line_patient = (
         h.detallecita().select("id_detallecita", "id_cita")
-        .join(h.cita().select("id_cita", "id_persona"), "id_cita")
+        .join(h.cita("id_persona").select("id_cita", "id_persona"), "id_cita")
         .join(h.persona().select("id_persona", F.col("nombre").alias("paciente")), "id_persona")
         .select("id_detallecita", "paciente")
     )

@@ -32,10 +32,9 @@ from clinicflow.operators.checks import first_reason, too_long, with_reference_f
 from clinicflow.schema import CODE_NAME_LENGTH, GENDERS, SCHEMAS
 from clinicflow.session import new_work_dir
 from clinicflow.sources.raw import coerce_types, read_raw_csv
-from clinicflow.sources.tables import HospitalData, read_table
+from clinicflow.sources.tables import ACCEPTED, STATUS, HospitalData, read_table
 
-STATUS = "estado_carga"
-ACCEPTED, REJECTED, SUPERSEDED = "aceptada", "rechazada", "repetida"
+REJECTED, SUPERSEDED = "rechazada", "repetida"
 
 
 def collapse_repeats(raw: DataFrame) -> DataFrame:
@@ -133,10 +132,11 @@ def _first_holder(df: DataFrame, cols: list[str], key: str, flag: str) -> DataFr
 
     A keyed minimum joined back (partial aggregation, no per-group window).
     """
-    lowest = (df.where(~any_null(cols)).groupBy(*cols).agg(F.min(key).alias("_lowest")))
-    return (df.join(lowest, cols, "left")
-            .withColumn(flag, F.coalesce(F.col(key) > F.col("_lowest"), F.lit(False)))
-            .drop("_lowest"))
+    held = df.where(~any_null(cols))
+    lowest = held.groupBy(*cols).agg(F.min(key).alias("_lowest"))
+    return (held.join(lowest, cols)
+            .withColumn(flag, F.coalesce(F.col(key) > F.col("_lowest"), F.lit(False))).drop("_lowest")
+            .unionByName(df.where(any_null(cols)).withColumn(flag, F.lit(False))))  # nulls need no join
 
 
 def load_reference_tables(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
@@ -284,8 +284,8 @@ def bulk_load(spark: SparkSession, base: str, out: str | None = None, raw: str |
 
     Each load checks its references against the rows the earlier loads
     accepted (a person rejected here takes their appointments, contracts and
-    stays with them), not against stored tables.  Returns the counts, one row
-    per table.
+    stays with them), not against stored tables.  ``out`` then serves as the
+    ``base`` of any report.  Returns the counts, one row per table.
     """
     out = (out or new_work_dir(spark, "bulk_load")).rstrip("/")
     accepted: dict[str, DataFrame] = {}
@@ -298,9 +298,6 @@ def bulk_load(spark: SparkSession, base: str, out: str | None = None, raw: str |
         (load_stays, ("hospitalizacion",)),
     )
     for load, tables in loads:
-        folder = f"{out}/{load.__name__}"
-        counts.append(load(spark, base, folder, raw, fmt, dict(accepted)))
-        for name in tables:
-            accepted[name] = (spark.read.parquet(f"{folder}/{name}")
-                              .where(F.col(STATUS) == ACCEPTED).select(*SCHEMAS[name].fieldNames()))
+        counts.append(load(spark, base, out, raw, fmt, dict(accepted)))
+        accepted |= {name: read_table(spark, out, name) for name in tables}
     return reduce(DataFrame.unionByName, counts)

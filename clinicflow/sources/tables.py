@@ -15,13 +15,15 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinicflow.operators.joins import checked_broadcast
 from clinicflow.operators.versions import distinct_by_key, latest_version
 from clinicflow.schema import FIXED_TABLES, SCHEMAS
 
-_ROW_COUNTS: dict[str, int] = {}
 CATALOG_PREFIX = "catalog:"
+# Loads store a table's rows by outcome, in folders named by this column.
+STATUS, ACCEPTED = "estado_carga", "aceptada"
 
 
 def table_path(base: str, name: str) -> str:
@@ -34,6 +36,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     The table is ``{base}/{name}.parquet`` (a file or a folder of files) or,
     failing that, a folder ``{base}/{name}``; with ``base = "catalog:<db>"``
     it is the catalog table ``<db>.<name>`` (see :mod:`clinicflow.sources.layout`).
+    Of a folder that a bulk load wrote, only the accepted rows are read.
     """
     if base.startswith(CATALOG_PREFIX):
         database = base[len(CATALOG_PREFIX):]
@@ -44,7 +47,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e):
             raise
-        return reader.parquet(f"{base.rstrip('/')}/{name}")
+        with_status = spark.read.schema(T.StructType([*SCHEMAS[name].fields, T.StructField(STATUS, T.StringType())]))
+        return (with_status.parquet(f"{base.rstrip('/')}/{name}")
+                .where(F.coalesce(STATUS, F.lit(ACCEPTED)) == ACCEPTED).drop(STATUS))
 
 
 class HospitalData:
@@ -53,17 +58,17 @@ class HospitalData:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        self._rows: dict[str, int] = {}
 
     # -- stored tables -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
     def row_count(self, name: str) -> int:
-        """Row count of a fixed-size table (Parquet footers only), memoised per path."""
-        path = table_path(self.base, name)
-        if path not in _ROW_COUNTS:
-            _ROW_COUNTS[path] = self.raw(name).count()
-        return _ROW_COUNTS[path]
+        """Row count of a fixed-size table (Parquet footers only), counted once for this object."""
+        if name not in self._rows:
+            self._rows[name] = self.raw(name).count()
+        return self._rows[name]
 
     def lookup(self, name: str) -> DataFrame:
         """A fixed-size table, broadcast once its row count is checked."""
@@ -96,9 +101,15 @@ class HospitalData:
         return self.raw("existencia")
 
     # -- cleaned activity tables --------------------------------------------
-    def cita(self) -> DataFrame:
-        """Current appointments: the latest recorded version of each ``id_cita``."""
-        return latest_version(self.raw("cita"), "id_cita", "registrado")
+    def cita(self, *columns: str) -> DataFrame:
+        """Current appointments: the latest recorded version of each ``id_cita``.
+
+        With ``columns``, only these, ``id_cita`` and ``registrado`` are read and shuffled.
+        """
+        rows = self.raw("cita")
+        if columns:
+            rows = rows.select(*dict.fromkeys(["id_cita", *columns, "registrado"]))
+        return latest_version(rows, "id_cita", "registrado")
 
     def cita_rows(self) -> DataFrame:
         """Every distinct recorded appointment row, versions included."""
