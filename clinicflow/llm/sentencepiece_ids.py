@@ -20,7 +20,7 @@ the parts are then dealt to all tasks for step 3.  Shorter documents are one par
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -159,22 +159,35 @@ def trace(lat: Lattice, text: str, begin: int, end: int, entry: State, leave: St
             + lat.ids(pieces(words[-1], None, stop)))
 
 
-def encode(docs: DataFrame, path: str, part: int = PART) -> DataFrame:
+def _restore(library: sentencepiece.SentencePieceProcessor, part: int, ids: np.ndarray) -> str:
+    """The text of one part; an id in front keeps a later part's first space."""
+    return library.decode([library.piece_to_id("a"), *ids.tolist()])[1:] if part else library.decode(ids.tolist())
+
+
+def encode(docs: DataFrame, path: str, part: int = PART, decoded: bool = False) -> DataFrame:
     """The ids of ``text`` as rows (all other columns, part, ids), one for each part of a text.
 
     ``path`` is a BPE model with the identity normaliser.  A text shorter than
     ``part`` characters is one row, part 0; a null text has no ids.  A text's
-    ids are those of its parts in order; no begin or end token is added.
-    Columns named ``part`` or ``ids`` are replaced.
+    ids are those of its parts in order; no begin or end token is added.  With
+    ``decoded``, the same pass also turns the ids back into text, in a column of
+    that name.  Columns named ``part``, ``ids`` or ``decoded`` are replaced.
     """
-    docs = docs.drop("part", "ids")
+    docs = docs.drop("part", "ids", "decoded")
+    found = "ids array<int>, decoded string"
     longest = _lattice(path).longest
 
-    @F.pandas_udf("array<int>")
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def result(parts: Iterable[int], ids: list[np.ndarray]) -> pd.DataFrame:
+        library = _lattice(path).library
+        return pd.DataFrame({"ids": ids, "decoded": [_restore(library, p, i) if decoded else None
+                                                     for p, i in zip(parts, ids)]})
+
+    @F.pandas_udf(found)
+    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         library = _lattice(path).library
         for texts in batches:
-            yield pd.Series([np.array(library.encode(t), dtype=np.int32) for t in texts])
+            ids = [np.array(library.encode(t), dtype=np.int32) for t in texts]
+            yield result([0] * len(ids), ids)
 
     def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lat = _lattice(path)
@@ -184,39 +197,37 @@ def encode(docs: DataFrame, path: str, part: int = PART) -> DataFrame:
                 yield pd.DataFrame({"key": key, "part": range(len(found) - 1), "entry": [o for o, _ in found[:-1]],
                                     "piece": [p for _, p in found[:-1]], "leave": [o for o, _ in found[1:]]})
 
-    @F.pandas_udf("array<int>")
-    def traced(text: pd.Series, begin: pd.Series, end: pd.Series, entry: pd.Series, piece: pd.Series,
-               leave: pd.Series) -> pd.Series:
+    @F.pandas_udf(found)
+    def traced(part: pd.Series, text: pd.Series, begin: pd.Series, end: pd.Series, entry: pd.Series,
+               piece: pd.Series, leave: pd.Series) -> pd.DataFrame:
         lat = _lattice(path)
-        return pd.Series([np.array(trace(lat, t, b, e, (o, p), (to, "")), dtype=np.int32)
-                          for t, b, e, o, p, to in zip(text, begin, end, entry, piece, leave)])
+        return result(part, [np.array(trace(lat, t, b, e, (o, p), (to, "")), dtype=np.int32)
+                             for t, b, e, o, p, to in zip(text, begin, end, entry, piece, leave)])
 
     is_long = F.coalesce(F.length("text") >= part, F.lit(False))
     others = [c for c in docs.columns if c != "text"]
-    short = docs.where(~is_long).select(*others, F.lit(0).alias("part"), whole(F.coalesce("text", F.lit(""))).alias("ids"))
+    short = docs.where(~is_long).select(*others, F.lit(0).alias("part"), whole(F.coalesce("text", F.lit(""))).alias("_found"))
 
     long = docs.where(is_long).withColumns({
         "_key": F.sha2("text", 256), "_marked": F.concat(F.lit(_MARK), F.replace("text", F.lit(" "), F.lit(_MARK)))})
-    found = (long.select(F.col("_key").alias("key"), F.col("_marked").alias("marked"))
-             .mapInPandas(edges, "key string, part int, entry int, piece string, leave int")
-             .dropDuplicates(["key", "part"]))
+    over = (long.select(F.col("_key").alias("key"), F.col("_marked").alias("marked"))
+            .mapInPandas(edges, "key string, part int, entry int, piece string, leave int")
+            .dropDuplicates(["key", "part"]))
     n, begin = F.length("_marked"), F.col("_part") * part
     left, end = F.greatest(begin - longest, F.lit(0)), F.least(begin + part, n)
     parts = (long.withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / part).cast("int"))))
              .select(*others, "_key", "_part", F.substring("_marked", left + 1, end + longest - left).alias("_text"),
                      (begin - left).alias("_begin"), (end - left).alias("_end")))
-    joined = parts.join(found, (F.col("_key") == F.col("key")) & (F.col("_part") == F.col("part")))
-    return short.union(joined.select(*others, "part", traced("_text", "_begin", "_end", "entry", "piece", "leave")))
+    joined = parts.join(over, (F.col("_key") == F.col("key")) & (F.col("_part") == F.col("part")))
+    long = joined.select(*others, "part", traced("part", "_text", "_begin", "_end", "entry", "piece", "leave"))
+    return short.union(long).select(*others, "part", "_found.ids", *["_found.decoded"] * decoded)
 
 
 def decode(encoded: DataFrame, path: str, out: str = "decoded") -> DataFrame:
     """Add ``out``: the text that the ``ids`` of each part stand for."""
     @F.pandas_udf("string")
     def text(part: pd.Series, ids: pd.Series) -> pd.Series:
-        library = _lattice(path).library
-        ahead = library.piece_to_id("a")  # keeps the space in front of a later part
-        return pd.Series([library.decode([ahead, *i.tolist()])[1:] if p else library.decode(i.tolist())
-                          for p, i in zip(part, ids)])
+        return pd.Series([_restore(_lattice(path).library, p, i) for p, i in zip(part, ids)])
 
     return encoded.withColumn(out, text("part", "ids"))
 
@@ -230,5 +241,5 @@ def encoded_documents(spark: SparkSession, docs: DataFrame, base: str, folder: s
 def document_ids(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Every document's token ids, and the text that they decode to."""
     path = tokenizer_file(MODEL, folder)
-    ids = encode(read(spark, base, "documents").select("doc_id", "text"), path)
-    return decode(ids, path).withColumn("n_tokens", F.size("ids"))
+    ids = encode(read(spark, base, "documents").select("doc_id", "text"), path, decoded=True)
+    return ids.withColumn("n_tokens", F.size("ids"))

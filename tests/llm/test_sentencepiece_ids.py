@@ -38,14 +38,14 @@ def test_documents_equal_the_library_and_decode_back(spark, path, lattice):
     texts = ["".join(rng.choices(PIECES, k=n)) for n in (1, 5, 30, 300, 900, 2000)]
     texts += [texts[-1], "x" * 700, None, "", " "]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
-    encoded = sp.decode(sp.encode(docs, path, part=64), path)
+    encoded = sp.decode(sp.encode(docs, path, part=64, decoded=True), path, "again")
     rows = sorted(encoded.collect(), key=lambda r: (r.doc_id, r.part))
-    assert encoded.columns == ["doc_id", "part", "ids", "decoded"] and len(rows) > len(texts)
+    assert encoded.columns == ["doc_id", "part", "ids", "decoded", "again"] and len(rows) > len(texts)
     for i, text in enumerate(texts):
         own = [r for r in rows if r.doc_id == i]
         assert [r.part for r in own] == list(range(len(own)))
         assert [t for r in own for t in r.ids] == lattice.library.encode(text or "")
-        assert "".join(r.decoded for r in own) == (text or "")
+        assert "".join(r.decoded for r in own) == "".join(r.again for r in own) == (text or "")
 
 
 def test_empty_table(spark, corpus):
