@@ -195,3 +195,19 @@ UNION ALL
 SELECT 'hospitalizacion' AS tabla, 'foreign_key' AS restriccion, 'id_habitacion' AS columna, CAST(t.id_hospitalizacion AS VARCHAR) AS clave FROM (SELECT DISTINCT * FROM hospitalizacion) t WHERE t.id_habitacion IS NOT NULL AND NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT * FROM habitacion) p WHERE p.id_habitacion = t.id_habitacion)
 UNION ALL
 SELECT 'hospitalizacion' AS tabla, 'foreign_key' AS restriccion, 'id_medico' AS columna, CAST(t.id_hospitalizacion AS VARCHAR) AS clave FROM (SELECT DISTINCT * FROM hospitalizacion) t WHERE t.id_medico IS NOT NULL AND NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT * FROM personalmedico) p WHERE p.id_personalmedico = t.id_medico)
+UNION ALL
+SELECT 'resultadoexamen', 'not_null', 'id_resultadoexamen', CAST(t.id_resultadoexamen AS VARCHAR) FROM (SELECT DISTINCT * FROM resultadoexamen) t WHERE t.id_resultadoexamen IS NULL
+UNION ALL
+SELECT 'resultadoexamen', 'not_null', 'id_persona', CAST(t.id_resultadoexamen AS VARCHAR) FROM (SELECT DISTINCT * FROM resultadoexamen) t WHERE t.id_persona IS NULL
+UNION ALL
+SELECT 'resultadoexamen', 'not_null', 'id_tipoexamen', CAST(t.id_resultadoexamen AS VARCHAR) FROM (SELECT DISTINCT * FROM resultadoexamen) t WHERE t.id_tipoexamen IS NULL
+UNION ALL
+SELECT 'resultadoexamen', 'not_null', 'resultado', CAST(t.id_resultadoexamen AS VARCHAR) FROM (SELECT DISTINCT * FROM resultadoexamen) t WHERE t.resultado IS NULL
+UNION ALL
+SELECT 'resultadoexamen', 'not_null', 'registrado', CAST(t.id_resultadoexamen AS VARCHAR) FROM (SELECT DISTINCT * FROM resultadoexamen) t WHERE t.registrado IS NULL
+UNION ALL
+SELECT 'resultadoexamen', 'primary_key', 'id_resultadoexamen', CAST(id_resultadoexamen AS VARCHAR) FROM (SELECT DISTINCT * FROM resultadoexamen) t WHERE id_resultadoexamen IS NOT NULL GROUP BY id_resultadoexamen HAVING count(*) > 1
+UNION ALL
+SELECT 'resultadoexamen', 'foreign_key', 'id_persona', CAST(t.id_resultadoexamen AS VARCHAR) FROM (SELECT DISTINCT * FROM resultadoexamen) t WHERE t.id_persona IS NOT NULL AND t.id_persona NOT IN (SELECT id_persona FROM persona WHERE id_persona IS NOT NULL)
+UNION ALL
+SELECT 'resultadoexamen', 'foreign_key', 'id_tipoexamen', CAST(t.id_resultadoexamen AS VARCHAR) FROM (SELECT DISTINCT * FROM resultadoexamen) t WHERE t.id_tipoexamen IS NOT NULL AND t.id_tipoexamen NOT IN (SELECT codigo FROM catalogo WHERE dominio = 'tipoexamen')

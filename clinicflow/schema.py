@@ -25,6 +25,14 @@ def _struct(*cols: tuple[str, T.DataType]) -> T.StructType:
 
 
 SCHEMAS: dict[str, T.StructType] = {
+    "resultadoexamen": _struct(
+        ("id_resultadoexamen", L), ("id_persona", L), ("id_tipoexamen", L), ("resultado", S), ("registrado", TS),
+    ),
+    "ordenalta": _struct(("id_ordenalta", L), ("id_hospitalizacion", L), ("fechaalta", D), ("registrado", TS)),
+    "movimientoalmacen": _struct(
+        ("id_movimientoalmacen", L), ("id_unidad", L), ("id_medicamento", L), ("id_receta", L), ("fecha", D),
+        ("cantidad", I),
+    ),
     "catalogo": _struct(
         ("id_catalogo", L), ("dominio", S), ("codigo", L), ("nombre", S),
         ("horainicio", S), ("horafin", S),
@@ -109,6 +117,14 @@ class TableSpec:
 
 
 SPECS: dict[str, TableSpec] = {
+    "resultadoexamen": TableSpec(
+        "resultadoexamen", "id_resultadoexamen",
+        ("id_resultadoexamen", "id_persona", "id_tipoexamen", "resultado", "registrado"),
+        foreign_keys=(
+            ForeignKey("id_persona", "persona", "id_persona"),
+            ForeignKey("id_tipoexamen", "catalogo", "codigo", "tipoexamen"),
+        ),
+    ),
     "catalogo": TableSpec(
         "catalogo", "id_catalogo", ("id_catalogo", "dominio", "codigo", "nombre"),
         required_when={"horainicio": "dominio = 'turno'", "horafin": "dominio = 'turno'"},
