@@ -134,7 +134,9 @@ def identify_language(docs: DataFrame, labelled: DataFrame, size: int = PROFILE)
                      for x in profiles.value.predict(group["text"].tolist())]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return (docs.withColumn("_language", predict(F.coalesce("text", F.lit(""))))
+    # so declared, a filter on the result doesn't predict a second time
+    once = predict.asNondeterministic()
+    return (docs.withColumn("_language", once(F.coalesce("text", F.lit(""))))
             .withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")})
             .drop("_language"))
 
