@@ -33,6 +33,7 @@ from clinicflow.llm.tables import read, tokenizer_file
 
 MODEL = "piece_bpe_32k.model"
 PART = 20_000
+_ROWS = 500
 _MARK = "▁"  # stands for a space in pieces
 _WORD = re.compile(f"(?<=[^{_MARK}]){_MARK}")
 State = tuple[int, str]  # characters of a piece beyond an edge, and the piece
@@ -186,8 +187,9 @@ def encode(docs: DataFrame, path: str, part: int = PART, decoded: bool = False)
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         library = _lattice(path).library
         for texts in batches:
-            ids = [np.array(library.encode(t), dtype=np.int32) for t in texts]
-            yield result([0] * len(ids), ids)
+            for at in range(0, len(texts), _ROWS):  # ids of few texts at a time are in memory
+                ids = [np.array(library.encode(t), dtype=np.int32) for t in texts[at:at + _ROWS]]
+                yield result([0] * len(ids), ids)
 
     def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lat = _lattice(path)
