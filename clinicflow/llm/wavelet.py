@@ -108,8 +108,8 @@ class WaveletMatrix:
             zeros, _, bits = self.planes[p]
             ones = np.unpackbits(bits, count=self.size).view(bool)
             upper = np.empty_like(values)
-            upper[ones] = values[zeros:] | np.uint32(1 << (len(self.planes) - 1 - p))
-            upper[~ones] = values[:zeros]
+            upper[np.flatnonzero(ones)] = values[zeros:] | np.uint32(1 << (len(self.planes) - 1 - p))
+            upper[np.flatnonzero(~ones)] = values[:zeros]
             values = upper
         return values
 
@@ -126,7 +126,7 @@ def pack(doc_ids: list[int], ids: list[np.ndarray]) -> bytes:
         sums = np.add.reduceat(ones, np.arange(0, len(ones), _BLOCK), dtype=np.int64) if len(ones) else ones
         out += [np.array([len(ones) - ones.sum()], "<u4").tobytes(), (np.cumsum(sums) - sums).astype("<u4").tobytes(),
                 np.packbits(ones).tobytes()]
-        small = np.concatenate([small[~ones], small[ones]])
+        small = small[np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])]
     return zstandard.compress(b"".join(out), 1)
 
 
@@ -242,7 +242,8 @@ def read_ids(files: DataFrame, folder: str) -> DataFrame:
                                     "ids_crc32": [zlib.crc32(data[a:b]) for a, b in zip(starts, ends)]})
 
     placed = global_running_sum(files, ["first", "part"], F.col("n_ids"), "upto")
-    return (placed.select("name", (F.col("upto") - F.col("n_ids")).alias("before"))
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (placed.select("name", (F.col("upto") - F.col("n_ids")).alias("before")).repartition(tasks, "name")
             .mapInPandas(unpack, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
