@@ -15,6 +15,7 @@ from clinicflow.functions import metrics as m
 from clinicflow.plans import analytics as a
 from clinicflow.plans import reports as r
 from clinicflow.plans import views as v
+from clinicflow.plans.operations import stock_movements
 from clinicflow.schema import SCHEMAS
 
 D = dt.date
@@ -88,6 +89,13 @@ def _tables():
         (2, 1, 1, 50, D(2026, 1, 20), None, TS(2026, 1, 20, 9, 0)),     # readmitted after 15 days
         (3, 3, 3, 51, D(2026, 2, 1), D(2026, 2, 1), TS(2026, 2, 1, 9, 0)),  # same-day stay
     ]
+    resultadoexamen = []
+    ordenalta = []
+    movimientoalmacen = [
+        (1, 1, 1, None, D(2026, 1, 2), 4), (2, 1, 1, 7, D(2026, 1, 2), 11),     # 10 in stock: 10 + 4 - 11
+        (3, 1, 1, 8, D(2026, 1, 5), 5), (3, 1, 1, 8, D(2026, 1, 5), 5),         # repeated row; below 0
+        (4, 9, 5, 9, D(2026, 1, 1), 2),                                          # never stocked
+    ]
     return {k: v for k, v in locals().items() if k in SCHEMAS}
 
 
@@ -197,3 +205,8 @@ def test_unguarded_admission_to_an_occupied_room_is_accepted(spark, tiny, scratc
     assert {x.id_habitacion: x.disponible for x in rooms.collect()} == {1: True, 2: False, 3: True}
     new = spark.read.parquet(f"{scratch}/adm/hospitalizacion").collect()
     assert [(x.id_hospitalizacion, x.id_paciente, x.id_habitacion, x.fechaalta) for x in new] == [(4, 4, 2, None)]
+
+
+def test_stock_balances(spark, tiny):
+    got = sorted(tuple(x) for x in stock_movements(spark, tiny).collect())
+    assert got == [(1, 1, D(2026, 1, 2), 4, 11, 3), (1, 1, D(2026, 1, 5), 0, 5, -2), (9, 5, D(2026, 1, 1), 0, 2, -2)]
