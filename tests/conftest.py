@@ -7,10 +7,8 @@ from clinicflow.session import build_session, ensure_checkpoint_dir
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root.rstrip("/")
+    """The folder that TEST_DATA_DIR names; without it the tests that need data fail."""
+    return os.environ["TEST_DATA_DIR"].rstrip("/")
 
 
 @pytest.fixture(scope="session")

@@ -107,4 +107,4 @@ def test_length_of_stay_beats_global_mean_on_held_out_stays(spark, root):
     mean = train.agg(F.avg("dias")).first()[0]
     mae_model = sum(abs(r.dias_previstos - r.dias) for r in rows) / len(rows)
     mae_mean = sum(abs(mean - r.dias) for r in rows) / len(rows)
-    assert mae_model <= mae_mean * 1.05
+    assert mae_model < mae_mean
