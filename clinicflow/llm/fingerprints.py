@@ -75,8 +75,11 @@ def with_next(docs: DataFrame) -> DataFrame:
     follower = ids.select(F.col("doc_id").alias("next_id"), F.col("place").alias("next_place"))
     after = F.col("place") % F.lit(ids.count() or 1) + 1
     pairs = ids.join(follower, after == F.col("next_place")).select("doc_id", "next_id")
-    following = docs.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
-    return docs.join(pairs, "doc_id").join(following, "next_id").drop("next_id")
+    # named only after the join: both sides are the same shuffle, which Spark then does once
+    own, following = docs.alias("own"), docs.alias("following")
+    paired = own.join(pairs.alias("pairs"), F.col("own.doc_id") == F.col("pairs.doc_id"))
+    return (paired.join(following, F.col("pairs.next_id") == F.col("following.doc_id"))
+            .select("own.*", F.col("following.text").alias("next_text")))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
