@@ -4,8 +4,8 @@ Vectors are centred and turned by one random rotation; only the signs are kept,
 packed eight to a byte.  With two correction scalars for each vector (its
 distance from the centre, and how well its signs fit it) the code gives an
 unbiased estimate of any inner product and a bound on the error.  For each
-query the exact inner product is computed only for vectors whose upper bound
-reaches the query's k-th best lower bound.
+query the exact inner products of the k best estimates come first; then only
+vectors whose upper bound reaches the k-th of these are computed exactly.
 
 Queries and vectors meet in blocks of bounded size; each block returns its k
 best for each query, and the best of these are kept.
@@ -68,13 +68,16 @@ def _search(k: int, size: int, centre: np.ndarray):
             scale = apart / fit / np.sqrt(size)
             spread = BOUND * apart * np.sqrt(np.maximum(1 - fit ** 2, 0)) / fit / np.sqrt(max(size - 1, 1))
             rest = vectors @ centre - centre @ centre  # what centring took from the product, but for the query's part
-            for query, vector, t in zip(queries["vec_id"].tolist(), asked, turned):
-                guess = (signs @ t.astype(np.float32)) * scale + rest + vector @ centre
-                error = spread * np.linalg.norm(t)
-                low = np.where(ids == query, -np.inf, guess - error)
-                least = np.partition(low, -k)[-k] if len(low) > k else -np.inf
-                near = np.flatnonzero((guess + error >= least) & (ids != query))
-                score = (vectors[near] * vector).sum(axis=1)
+            guesses = (turned.astype(np.float32) @ signs.T) * scale + rest + (asked @ centre)[:, None]
+            for query, vector, guess, length in zip(queries["vec_id"].tolist(), asked, guesses,
+                                                    np.linalg.norm(turned, axis=1)):
+                guess[ids == query] = -np.inf
+                first = np.argpartition(-guess, k)[:k] if len(guess) > k else np.arange(len(guess))
+                least = np.einsum("ij,j->i", vectors[first], vector)[guess[first] > -np.inf]
+                enough = guess + spread * length >= (least.min() if len(least) >= k else -np.inf)
+                enough[first] = True
+                near = np.flatnonzero(enough & (ids != query))
+                score = np.einsum("ij,j->i", vectors[near], vector)
                 best = np.lexsort((ids[near], -score))[:k]
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": score[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
