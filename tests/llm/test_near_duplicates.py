@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from clinicflow.llm import near_duplicates as nd
 from clinicflow.llm.shingles import shingle_sets
 
@@ -54,6 +57,20 @@ def test_groups_equal_brute_force(spark, corpus):
     assert got == plain_components(rows)
 
 
+@pytest.mark.parametrize("block", [1000, 20])
+def test_all_similar_documents_of_a_bucket_are_joined(spark, monkeypatch, block):
+    """Pairs and small groups find each other although larger groups share their only bucket."""
+    monkeypatch.setattr(nd, "_buckets", lambda heads: heads.select(
+        "doc_id", F.lit(1).cast("long").alias("l"), F.lit(1).cast("long").alias("r")))
+    monkeypatch.setattr(nd, "BLOCK", block)
+    rng = random.Random(12)
+    texts = [t for n in (130, 110, 12, *[2] * 25) for t in near_copies(rng, n)]
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    groups = nd.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()} == plain_components(rows)
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(3, "a b c d e f g", 1), (1, "a b c d e f g", 2), (7, None, 3), (8, None, 4), (9, "other words here", 5),
             (None, "a b c d e f g", 6)]
