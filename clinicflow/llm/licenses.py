@@ -19,6 +19,31 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm.tables import read
 
+_UNDER = r"(this (work|file|text|software|project|code|program) is )?(released|licensed|distributed) under( the terms of)? (the |a )?"
+
+
+def _gnu(kind: str, short: str, version: str = "") -> str:
+    """A notice that names a GNU licence, in full or in short."""
+    return (_UNDER + rf"(gnu )?({kind}general public licen[sc]e|{short}){version}( licen[sc]e)?"
+            r"( only| or (at your option )?(any )?later( version)?)?")
+
+
+def _creative_commons(short: str, words: str, version: str) -> str:
+    """A notice that names a Creative Commons licence, in full or in short."""
+    return (_UNDER + rf"(cc {short}|creative commons attribution{words}){version}( international| unported)?"
+            rf"( public)?( licen[sc]e)?( cc {short}{version})?")
+
+
+# Creative Commons licence: how its short and its full name go on.
+_CC = {
+    "CC-BY": ("by", ""),
+    "CC-BY-SA": ("by sa", " share ?alike"),
+    "CC-BY-ND": ("by nd", " no ?deriv(ative)?s"),
+    "CC-BY-NC": ("by nc", " non ?commercial"),
+    "CC-BY-NC-SA": ("by nc sa", " non ?commercial share ?alike"),
+    "CC-BY-NC-ND": ("by nc nd", " non ?commercial no ?deriv(ative)?s"),
+}
+
 # Identifier: pattern of the whole normalised sentence.
 SENTENCES = {
     "mit-name": r"(this (work|file|software|project|code) is )?(released|licensed|distributed) under( the terms of)? the mit licen[sc]e",
@@ -30,7 +55,16 @@ SENTENCES = {
     "apache-comply": r"you may not use this file except in compliance with the license",
     "apache-copy": r"you may obtain a copy of the license at .*",
     "apache-warranty": r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis .*",
-    "gpl3-name": r"(this (work|file|software|project|code) is )?(released|licensed|distributed) under( the terms of)? the gnu general public licen[sc]e,? version 3",
+    "gpl3-name": _gnu("", "gpl", r" ?(v|version )?3( 0)?"),
+    "gpl2-name": _gnu("", "gpl", r" ?(v|version )?2( 0)?"),
+    "gpl-name": _gnu("", "gpl"),
+    "lgpl3-name": _gnu("lesser ", "lgpl", r" ?(v|version )?3( 0)?"),
+    "lgpl21-name": _gnu("lesser ", "lgpl", r" ?(v|version )?2 1"),
+    "lgpl-name": _gnu("(lesser|library) ", "lgpl", r"( ?(v|version )?2( 0)?)?"),
+    "agpl3-name": _gnu("affero ", "agpl", r" ?(v|version )?3( 0)?"),
+    "agpl-name": _gnu("affero ", "agpl"),
+    "mpl2-name": _UNDER + r"(mozilla public licen[sc]e|mpl) ?(v|version )?2( 0)?( licen[sc]e)?",
+    "mpl-name": _UNDER + r"(mozilla public licen[sc]e|mpl)( ?(v|version )?1( [01])?)?( licen[sc]e)?",
     "gpl-redistribute": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation .*",
     "gpl-warranty": r"this program is distributed in the hope that it will be useful but without any warranty .*",
     "gpl-received": r"you should have received a copy of the gnu general public license along with this program.*",
@@ -38,8 +72,9 @@ SENTENCES = {
     "bsd-source": r"redistributions of source code must retain the above copyright notice .*",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice .*",
     "bsd-endorse": r"neither the name of .* may be used to endorse or promote products .*",
-    "cc-by-nc-name": r"(this (work|file|text) is )?licensed under (a )?(cc by nc|creative commons attribution noncommercial)( 4 0)?.*",
-    "cc-by-name": r"(this (work|file|text) is )?licensed under (a )?(cc by|creative commons attribution)( 4 0)?( international license)?",
+    **{f"{name.lower()}-name": _creative_commons(*parts, "( 4 0)?") for name, parts in _CC.items()},
+    **{f"{name.lower()}-older": _creative_commons(*parts, r" [123] \d") for name, parts in _CC.items()},
+    "rights-reserved": r"((copyright|c|\d{4}) .*)?all rights (are )?reserved( by .*)?",
     "spdx": r"spdx license identifier .+",
 }
 
@@ -51,20 +86,33 @@ RULES = [
     ("Apache-2.0", ["apache-name"]),
     ("Apache-2.0", ["apache-name", "apache-comply", "apache-copy", "apache-warranty"]),
     ("GPL-3.0", ["gpl3-name"]),
+    ("GPL-2.0", ["gpl2-name"]),
+    ("GPL", ["gpl-name"]),
+    ("LGPL-3.0", ["lgpl3-name"]),
+    ("LGPL-2.1", ["lgpl21-name"]),
+    ("LGPL", ["lgpl-name"]),
+    ("AGPL-3.0", ["agpl3-name"]),
+    ("AGPL", ["agpl-name"]),
+    ("MPL-2.0", ["mpl2-name"]),
+    ("MPL", ["mpl-name"]),
     ("GPL", ["gpl-redistribute"]),
     ("GPL", ["gpl-redistribute", "gpl-warranty", "gpl-received"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "as-is", "liability"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "as-is", "liability"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
-    ("CC-BY-4.0", ["cc-by-name"]),
+    *((f"{name}-4.0", [f"{name.lower()}-name"]) for name in _CC),
+    *((name, [f"{name.lower()}-older"]) for name in _CC),
+    ("All rights reserved", ["rights-reserved"]),
     ("SPDX", ["spdx"]),
 ]
+# BSD texts mostly begin with such a notice, which is part of them.
+RULES += [(licence, ["rights-reserved", *rule]) for licence, rule in RULES if rule[0] == "bsd-grant"]
 UNKNOWN = "unknown"
 
 # Every sentence above holds one of these; a text without any needs no closer look.
-_HINT = re.compile(r"licen[sc]e|permission|copyright|redistribut|as is|liable|warranty|endorse|creative\s+commons", re.I)
+_HINT = re.compile(r"licen[sc]e|permission|copyright|redistribut|as is|liable|warranty|endorse|creative\s+commons"
+                   r"|rights\s+(?:are\s+)?reserved|gpl|\bmpl|\bcc\W+by\b", re.I)
 _SENTENCE = re.compile(r"(?:[^.!?:;\n]|[.;](?=\S)|:(?!\s*\n)|\n(?!\s*\n))+")
 _OTHER = re.compile(r"[^\w]+|_")
 _KNOWN = re.compile("|".join(f"(?P<s{i}>{p})" for i, p in enumerate(SENTENCES.values())))

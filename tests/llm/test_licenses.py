@@ -21,12 +21,33 @@ AUTHORS BE LIABLE FOR ANY CLAIM."""
     ("intro\n\n" + MIT, ["MIT"]),
     ("The licence to drive was released under pressure.", []),
     ("In no event shall we be liable for any loss.", ["unknown"]),
+    ("uno dos.\nAll rights reserved.", ["All rights reserved"]),
+    ("Copyright (c) 2020 Some Company, all rights reserved.", ["All rights reserved"]),
+    ("All rights were reserved for the king.", []),
+    ("Copyright (c) 2020, Some Company\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with "
+     "or without modification, are permitted provided that the following conditions are met:\n\nRedistributions of "
+     "source code must retain the above copyright notice and this list.\n\nRedistributions in binary form must "
+     "reproduce the above copyright notice and this list.", ["BSD-2-Clause"]),
+    ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+    ("Released under CC BY 4.0.", ["CC-BY-4.0"]),
+    ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+    ("Licensed under CC BY-NC 3.0.", ["CC-BY-NC"]),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+     ["CC-BY-NC-SA-4.0"]),
+    ("Licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+    ("Released under the LGPL.", ["LGPL"]),
+    ("Licensed under the GNU Affero General Public License v3.0 or later.", ["AGPL-3.0"]),
+    ("Licensed under the Mozilla Public License, version 2.0.", ["MPL-2.0"]),
+    ("Distributed under the MPL 2.0.", ["MPL-2.0"]),
+    ("Released under the GPLv2.", ["GPL-2.0"]),
+    ("This program is distributed under the terms of the GNU General Public License, version 2.", ["GPL-2.0"]),
     ("# SPDX-License-Identifier: MIT\ncode", ["SPDX"]),
     ("", []),
 ])
 def test_licences_of_a_text(text, licences):
     found = lc.match_rules(lc.licence_sentences(text))
     assert [f[0] for f in found] == licences
+    assert not found or lc._HINT.search(text)
     assert all(0 <= begin < end <= len(text) for _, begin, end, _ in found)
 
 
