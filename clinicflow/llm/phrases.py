@@ -5,11 +5,12 @@ with nulls at the end of a piece.  Only these longest windows are counted.  A
 shorter phrase is the beginning of some windows, so a ROLLUP over the four
 columns sums its count from them, down to the number of all words.
 
-Most windows occur once and can't hold a frequent phrase.  A first pass counts
-neighbouring words by hash and keeps a table of bits, set for every pair that
-is frequent enough; a window is filled up with nulls from the first pair that
-isn't.  The table has a fixed size.  When it fills up, fewer windows are cut
-short and more are counted, but the result stays the same.
+Most windows occur once and can't hold a frequent phrase.  Two passes before
+count runs of two, then of three words by hash and keep a table of bits for each,
+set for every run that is frequent enough; a window is filled up with nulls from
+the first word that completes a rarer run.  The tables have a fixed size.  When
+they fill up, fewer windows are cut short and more are counted, but the result
+stays the same.
 """
 
 from __future__ import annotations
@@ -43,23 +44,41 @@ def windows(docs: DataFrame, length: int = LONGEST) -> DataFrame:
     return words.select("lang", F.inline(F.arrays_zip(*lead)))
 
 
-def _pair(first: str, second: str) -> Column:
-    return F.xxhash64("lang", first, second)
+def _place(words: list[str]) -> Column:
+    """The bit of a run of words."""
+    return F.pmod(F.xxhash64("lang", *words), F.lit(_BITS))
 
 
-def _place(pair: Column) -> Column:
-    return F.pmod(pair, F.lit(_BITS))
+def cut_windows(docs: DataFrame, length: int, tables: dict[int, Column]) -> DataFrame:
+    """The windows of ``docs``, filled up from the first word that completes a rare run.
 
-
-def frequent_pairs(docs: DataFrame, least: int) -> Column:
-    """A table of ``_BITS`` bits as one array: set where a pair of neighbours occurs ``least`` times."""
-    pairs = (windows(docs, 2).where("w2 is not null").groupBy(_pair("w1", "w2").alias("pair"))
-             .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select(_place(F.col("pair")).alias("bit")))
-    words = (pairs.select(F.expr("bit div 64").alias("i"), F.expr("shiftleft(1L, cast(bit % 64 as int))").alias("bits"))
-             .unionByName(docs.sparkSession.range(_BITS // 64).select(F.col("id").alias("i"), F.lit(0).cast("long").alias("bits")))
-             .groupBy("i").agg(F.bit_or("bits").alias("bits")))
-    table = words.agg(F.transform(F.sort_array(F.collect_list(F.struct("i", "bits"))), lambda x: x["bits"]).alias("bits"))
-    return table.checkpoint().scalar()
+    ``tables`` has the bits of frequent runs by their number of words.
+    """
+    def frequent(words: list[str]) -> Column:
+        place = _place(words)
+        return F.getbit(F.element_at(tables[len(words)], (F.floor(place / 64) + 1).cast("int")), (place % 64).cast("int")) == 1
+
+    cut = windows(docs, length)
+    for i in range(1, length):
+        whole = F.col(_WORDS[i]).isNotNull() & F.col(_WORDS[i - 1]).isNotNull()
+        for size in tables:
+            if size <= i + 1:
+                whole = whole & frequent(_WORDS[i + 1 - size:i + 1])
+        cut = cut.withColumn(_WORDS[i], F.when(whole, F.col(_WORDS[i])))
+    return cut
+
+
+def frequent_runs(docs: DataFrame, length: int, least: int, tables: dict[int, Column]) -> Column:
+    """A table of ``_BITS`` bits as one array: set where a run of ``length`` words occurs ``least`` times."""
+    words = _WORDS[:length]
+    runs = (cut_windows(docs, length, tables).where(F.col(words[-1]).isNotNull())
+            .groupBy(F.xxhash64("lang", *words).alias("run")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+            .select(F.pmod("run", F.lit(_BITS)).alias("bit")))
+    # one row for each 64 bits, also where none is set
+    cells = (runs.selectExpr("bit div 64 as i", "shiftleft(1L, cast(bit % 64 as int)) as bits")
+             .union(docs.sparkSession.range(_BITS // 64).selectExpr("id", "0L")).groupBy("i").agg(F.bit_or("bits").alias("bits")))
+    return (cells.agg(F.transform(F.sort_array(F.collect_list(F.struct("i", "bits"))), lambda x: x["bits"]).alias("bits"))
+            .checkpoint().scalar())
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
@@ -68,17 +87,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     The empty phrase, one for each language, has the number of all words.
     """
     reliable_checkpoints(docs)
-    bits = frequent_pairs(docs, least)
-
-    def frequent(first: str, second: str) -> Column:
-        place = _place(_pair(first, second))
-        return F.getbit(F.element_at(bits, (F.floor(place / 64) + 1).cast("int")), (place % 64).cast("int")) == 1
-
-    cut = windows(docs)
-    for before, word in zip(_WORDS, _WORDS[1:]):
-        cut = cut.withColumn(word, F.when(F.col(word).isNotNull() & F.col(before).isNotNull() & frequent(before, word),
-                                          F.col(word)))
-    counted = cut.groupBy("lang", *_WORDS).agg(F.count(F.lit(1)).alias("n"))
+    tables: dict[int, Column] = {}
+    for length in range(2, LONGEST):
+        tables[length] = frequent_runs(docs, length, least, tables)
+    counted = cut_windows(docs, LONGEST, tables).groupBy("lang", *_WORDS).agg(F.count(F.lit(1)).alias("n"))
     sums = counted.rollup("lang", *_WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
     # a level's last word is null where the windows were shorter: no phrase of that length
     size = F.lit(LONGEST) - F.bit_count("level")
