@@ -37,9 +37,14 @@ def windows(docs: DataFrame, length: int = LONGEST) -> DataFrame:
 
     A null text has no words; a null lang is ``und``.
     """
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(lower, _BREAK)).alias("piece"))
-    words = pieces.select("lang", F.split(F.btrim("piece", F.lit(" \t")), _SPACE).alias("words")).where("words[0] != ''")
+    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split("text", _BREAK)).alias("piece"))
+    # most pieces need neither of the slower calls: translate() reads letter by letter, a pattern is built anew each time
+    lower = F.when(F.lower("piece") == F.col("piece"), F.col("piece")).otherwise(F.translate(
+        "piece", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    spaced = F.when(F.contains("piece", F.lit("\t")) | F.contains("piece", F.lit("  ")),
+                    F.regexp_replace("piece", _SPACE, " ")).otherwise(F.col("piece"))
+    words = (pieces.withColumn("piece", lower).withColumn("piece", spaced)
+             .select("lang", F.split(F.btrim("piece"), " ").alias("words")).where("words[0] != ''"))
     lead = [F.col("words").alias("w1"), *[F.slice("words", i, F.size("words")).alias(f"w{i}") for i in range(2, length + 1)]]
     return words.select("lang", F.inline(F.arrays_zip(*lead)))
 
