@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clinicflow.config import DATA_CUT_TS, wall_clock
 from clinicflow.plans.analytics import status_key
-from clinicflow.session import new_work_dir
-from clinicflow.sources.store import write_tables_together
+from clinicflow.session import new_work_dir, reliable_checkpoints
+from clinicflow.sources.store import write_changes
 from clinicflow.sources.tables import HospitalData
 
 
@@ -74,9 +74,10 @@ def discharge_patient(spark: SparkSession, base: str, out: str | None = None) ->
 
     Orders take effect one by one, by time and id.  A stay is closed by its
     first valid order; a room is free after the order that closes its last open
-    stay.  Stays and rooms are written as one version under ``out``; the result is
-    the outcome of each order.
+    stay.  Stays and rooms are replaced in one version of the store ``base``, or
+    of a new one at ``out``; the result is the outcome of each order.
     """
+    reliable_checkpoints(spark)
     h = HospitalData(spark, base)
     stays = h.hospitalizacion()
     orders = (h.raw("ordenalta").dropDuplicates(["id_ordenalta"]).withColumnRenamed("fechaalta", "fecha")
@@ -103,6 +104,7 @@ def discharge_patient(spark: SparkSession, base: str, out: str | None = None) ->
               .withColumn("fechaalta", F.coalesce("fechaalta", "cierre.fecha")).select(*stays.columns))
     rooms = (h.raw("habitacion").join(freed, "id_habitacion", "left")
              .select("id_habitacion", "numero", (F.col("disponible") | F.col("ultima").isNotNull()).alias("disponible")))
-    out = write_tables_together(spark, {"hospitalizacion": closed, "habitacion": rooms, "resultado": outcome},
-                                out or new_work_dir(spark, "discharge_patient"))
-    return spark.read.parquet(f"{out}/resultado")
+    outcome = outcome.checkpoint()
+    write_changes(spark, h.base, out or new_work_dir(spark, "discharge_patient"),
+                  replace={"hospitalizacion": closed, "habitacion": rooms})
+    return outcome

@@ -1,38 +1,86 @@
-"""Writing several tables as one version.
+"""Tables that changes are written to, version by version.
 
-Parquet cannot commit two tables atomically, so a change that touches two
-tables (a stay and its room flag) writes both under one new version folder
-and then writes a commit marker.  Readers take only committed versions; a
-failed run leaves an uncommitted folder that nobody reads.
+A store is a folder that begins as a view of existing tables and keeps what is
+written on top.  Each version lists, for every changed table, the folders that
+hold its rows: an append adds a folder and leaves the stored rows alone, a
+replacement puts one folder in place of all.  The list is written last, so
+tables that change together change at once, and a run that fails before leaves
+folders that no version names.
+
+``store:<folder>`` is the ``base`` of any job and means the newest version;
+``store:<folder>@<n>`` means version ``n``.
+
+    <folder>/versiones/version=N        (tabla, lugar) of version N
+    <folder>/datos/<table>/<run>        rows that one run wrote
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-COMMIT = "_commit"
+STORE_PREFIX = "store:"
+# In place of a folder: the rows of the table in the tables that the store began with, and where these are.
+BEGINNING, BEGINNING_AT = "", "*"
+
+
+def _parts(base: str) -> tuple[str, int | None]:
+    folder, version = re.fullmatch(rf"{STORE_PREFIX}(.*?)(?:@(\d+))?", base).groups()
+    return folder.rstrip("/"), None if version is None else int(version)
+
+
+def _lists(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("tabla string, lugar string, version long").parquet(f"{folder}/versiones")
+
 
+def pinned(spark: SparkSession, base: str) -> str:
+    """``base`` with its newest version named, so that all later reads see the same tables."""
+    if not base.startswith(STORE_PREFIX):
+        return base
+    folder, version = _parts(base)
+    if version is None:
+        version = _lists(spark, folder).agg({"version": "max"}).first()[0]
+    return f"{STORE_PREFIX}{folder}@{version}"
 
-def write_tables_together(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> str:
-    """Write every table under ``out``/name, then mark ``out`` committed."""
-    out = out.rstrip("/")
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}")
-    (spark.range(1).select(F.lit(",".join(sorted(tables))).alias("tablas"),
-                           F.current_timestamp().alias("confirmado"))
-     .coalesce(1).write.mode("errorifexists").json(f"{out}/{COMMIT}"))
-    return out
 
+def places(spark: SparkSession, base: str) -> dict[str, list[str]]:
+    """The folders of each changed table, and under ``BEGINNING_AT`` the base of the others."""
+    folder, version = _parts(pinned(spark, base))
+    found: dict[str, list[str]] = {}
+    for row in _lists(spark, folder).where(f"version = {version}").select("tabla", "lugar").collect():
+        found.setdefault(row.tabla, []).append(row.lugar)
+    return found
 
-def is_committed(spark: SparkSession, out: str) -> bool:
-    try:
-        return spark.read.json(f"{out.rstrip('/')}/{COMMIT}").limit(1).count() == 1
-    except Exception:
-        return False
 
+def write_changes(spark: SparkSession, base: str, out: str, append: dict[str, DataFrame] | None = None,
+                  replace: dict[str, DataFrame] | None = None) -> str:
+    """Write changed tables as one new version and return the store's base.
 
-def read_committed(spark: SparkSession, out: str, name: str) -> DataFrame:
-    if not is_committed(spark, out):
-        raise RuntimeError(f"{out} holds no committed version")
-    return spark.read.parquet(f"{out.rstrip('/')}/{name}")
+    If ``base`` is a store, its next version is written there; otherwise a store
+    begins at ``out`` on top of ``base``.  Of two runs that start from the
+    same version only one can commit; the other fails and changes nothing.
+    """
+    if base.startswith(STORE_PREFIX):
+        base = pinned(spark, base)
+        (folder, version), now = _parts(base), places(spark, base)
+    else:
+        folder, version, now = out.rstrip("/"), -1, {BEGINNING_AT: [base]}
+        try:
+            _lists(spark, folder)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+        else:
+            raise ValueError(f"{folder} holds a store already; pass {STORE_PREFIX}{folder} as the base to go on from it")
+    run = uuid.uuid4().hex
+    for name, rows in {**(append or {}), **(replace or {})}.items():
+        place = f"{folder}/datos/{name}/{run}"
+        rows.write.mode("errorifexists").parquet(place)
+        now[name] = [place] if name in (replace or {}) else [*now.get(name, [BEGINNING]), place]
+    rows = [(name, place) for name, listed in now.items() for place in listed]
+    (spark.createDataFrame(rows, "tabla string, lugar string").coalesce(1)
+     .write.mode("errorifexists").parquet(f"{folder}/versiones/version={version + 1}"))
+    return f"{STORE_PREFIX}{folder}"

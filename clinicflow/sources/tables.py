@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from clinicflow.operators.joins import checked_broadcast
 from clinicflow.operators.versions import distinct_by_key, latest_version
 from clinicflow.schema import FIXED_TABLES, SCHEMAS
+from clinicflow.sources.store import BEGINNING, BEGINNING_AT, STORE_PREFIX, pinned, places
 
 CATALOG_PREFIX = "catalog:"
 # Loads store a table's rows by outcome, in folders named by this column.
@@ -35,13 +36,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
     The table is ``{base}/{name}.parquet`` (a file or a folder of files) or,
     failing that, a folder ``{base}/{name}``; with ``base = "catalog:<db>"``
-    it is the catalog table ``<db>.<name>`` (see :mod:`clinicflow.sources.layout`).
+    it is the catalog table ``<db>.<name>`` (see :mod:`clinicflow.sources.layout`), and with
+    ``base = "store:<folder>"`` the table with all changes written to that store.
     Of a folder that a bulk load wrote, only the accepted rows are read.
     """
     if base.startswith(CATALOG_PREFIX):
         database = base[len(CATALOG_PREFIX):]
         return spark.table(f"{database}.{name}").select(*SCHEMAS[name].fieldNames())
     reader = spark.read.schema(SCHEMAS[name])
+    if base.startswith(STORE_PREFIX):
+        listed = places(spark, base)
+        written = [p for p in listed.get(name, []) if p != BEGINNING]
+        if written and BEGINNING not in listed[name]:
+            return reader.parquet(*written)
+        stored = read_table(spark, listed[BEGINNING_AT][0], name)
+        return stored.unionByName(reader.parquet(*written)) if written else stored
     try:
         return reader.parquet(table_path(base, name))
     except AnalysisException as e:
@@ -57,7 +66,7 @@ class HospitalData:
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.base = base.rstrip("/")
+        self.base = pinned(spark, base.rstrip("/"))
         self._rows: dict[str, int] = {}
 
     # -- stored tables -------------------------------------------------------

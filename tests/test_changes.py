@@ -3,10 +3,14 @@
 import datetime as dt
 import random
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clinicflow.operators.ids import global_row_number
 from clinicflow.plans import changes
+from clinicflow.sources.store import write_changes
+from clinicflow.sources.tables import read_table
 
 D = dt.date(2026, 1, 10)
 
@@ -131,21 +135,73 @@ def test_global_running_sum(spark):
     assert got == want
 
 
+def _stay_requests(spark, stays):
+    rows = [(i + 1, s.id_paciente, s.id_habitacion, s.id_medico, s.fechaingreso, None, s.registrado, s.id_hospitalizacion)
+            for i, s in enumerate(stays)]
+    return spark.createDataFrame(rows, "request_seq long, id_paciente long, id_habitacion long, id_medico long, "
+                                       "fechaingreso date, fechaalta date, registrado timestamp_ntz, id_hospitalizacion long")
+
+
 def test_admissions_append_only_new_stays(spark, root, scratch):
     base = f"{root}/sf0.001"
-    stays = spark.read.parquet(f"{base}/hospitalizacion.parquet")
-    top = stays.agg(F.max("id_hospitalizacion")).first()[0]
-    first = stays.orderBy("id_hospitalizacion").limit(3).collect()
-    requests = spark.createDataFrame(
-        [(i + 1, s.id_paciente, s.id_habitacion, s.id_medico, s.fechaingreso, None, s.registrado, s.id_hospitalizacion)
-         for i, s in enumerate(first)],
-        "request_seq long, id_paciente long, id_habitacion long, id_medico long, fechaingreso date, "
-        "fechaalta date, registrado timestamp_ntz, id_hospitalizacion long")
+    stays = read_table(spark, base, "hospitalizacion")
+    top, n = stays.agg(F.max("id_hospitalizacion"), F.count("*")).first()
+    requests = _stay_requests(spark, stays.orderBy("id_hospitalizacion").limit(3).collect())
     out = f"{scratch}/adm"
     outcomes = changes.admit_if_room_available(spark, base, requests, out=out).collect()
     admitted = sorted(o.request_seq for o in outcomes if o.outcome == "admitted")
-    new = spark.read.parquet(f"{out}/hospitalizacion").orderBy("id_hospitalizacion").collect()
-    assert [n.id_hospitalizacion for n in new] == [top + k for k in range(1, len(admitted) + 1)]
-    assert all(n.fechaalta is None for n in new)
-    rooms = {r.id_habitacion: r.disponible for r in spark.read.parquet(f"{out}/habitacion").collect()}
-    assert all(rooms[n.id_habitacion] is False for n in new)
+    after = read_table(spark, f"store:{out}", "hospitalizacion")
+    new = after.where(F.col("id_hospitalizacion") > top).orderBy("id_hospitalizacion").collect()
+    assert after.count() == n + len(admitted)
+    assert [r.id_hospitalizacion for r in new] == [top + k for k in range(1, len(admitted) + 1)]
+    assert all(r.fechaalta is None for r in new)
+    rooms = {r.id_habitacion: r.disponible for r in read_table(spark, f"store:{out}", "habitacion").collect()}
+    assert all(rooms[r.id_habitacion] is False for r in new)
+
+
+def test_second_batch_of_admissions_starts_from_the_first(spark, root, scratch):
+    base = f"{root}/sf0.001"
+    stays = read_table(spark, base, "hospitalizacion").dropDuplicates(["id_hospitalizacion"]) \
+        .orderBy("registrado", "id_hospitalizacion").collect()
+    whole = changes.admit_if_room_available(spark, base, _stay_requests(spark, stays), out=f"{scratch}/one").collect()
+    half = len(stays) // 2
+    first = changes.admit_if_room_available(spark, base, _stay_requests(spark, stays[:half]), out=f"{scratch}/two").collect()
+    second = changes.admit_if_room_available(spark, f"store:{scratch}/two", _stay_requests(spark, stays[half:])).collect()
+    assert {(r.id_hospitalizacion, r.outcome) for r in first + second} == {(r.id_hospitalizacion, r.outcome) for r in whole}
+    for name in ("hospitalizacion", "habitacion"):
+        one, two = (sorted(map(repr, read_table(spark, f"store:{scratch}/{s}", name).collect())) for s in ("one", "two"))
+        assert one == two
+
+
+def test_contact_links_and_exam_results_continue_the_stored_ones(spark, root, scratch):
+    base, store = f"{root}/sf0.001", f"store:{scratch}/c"
+    links = read_table(spark, base, "personacontacto")
+    top, n = links.agg(F.max("id_personacontacto"), F.count("*")).first()
+    requests = links.limit(5).withColumn("request_seq", F.monotonically_increasing_id())
+    first = changes.assign_contacts(spark, base, requests, out=f"{scratch}/c").where("accepted").count()
+    new = changes.assign_contacts(spark, store, requests).where("accepted").agg(F.min("new_id"), F.max("new_id")).first()
+    assert tuple(new) == (top + first + 1, top + 2 * first) and first
+    assert read_table(spark, store, "personacontacto").count() == n + 2 * first
+
+    exams = read_table(spark, base, "resultadoexamen")
+    top, n = exams.agg(F.max("id_resultadoexamen"), F.count("*")).first()
+    person = read_table(spark, base, "persona").first().id_persona
+    asked = spark.createDataFrame(  # made-up results: the second names no person, the third no exam type
+        [(1, person, 1, "Glucosa: 90 mg/dL"), (2, -5, 1, "x"), (3, person, 999, "y"), (4, person, 2, None)],
+        "request_seq long, id_persona long, id_tipoexamen long, resultado string").withColumn("registrado", F.lit("2026-07-01"))
+    for k in range(2):
+        got = changes.record_exam_results(spark, store, asked).orderBy("id_resultadoexamen").collect()
+        assert [(r.id_resultadoexamen, r.resultado) for r in got] == [(top + 2 * k + 1, "Glucosa: 90 mg/dL"), (top + 2 * k + 2, None)]
+    assert read_table(spark, store, "resultadoexamen").count() == n + 4
+
+
+def test_a_store_keeps_versions_and_refuses_to_begin_twice(spark, root, scratch):
+    base, rows = f"{root}/sf0.001", spark.createDataFrame([(1, "A", True)], "id_habitacion long, numero string, disponible boolean")
+    store = write_changes(spark, base, f"{scratch}/s", replace={"habitacion": rows})
+    write_changes(spark, store, "", append={"habitacion": rows.withColumn("id_habitacion", F.lit(2).cast("long"))})
+    counts = [read_table(spark, f"{store}{v}", "habitacion").count() for v in ("@0", "@1", "")]
+    assert counts == [1, 2, 2] and read_table(spark, store, "persona").count() == read_table(spark, base, "persona").count()
+    with pytest.raises(ValueError, match="holds a store"):
+        write_changes(spark, base, f"{scratch}/s", replace={"habitacion": rows})
+    with pytest.raises(AnalysisException):  # another run has committed on top of version 0
+        write_changes(spark, f"{store}@0", "", replace={"habitacion": rows})

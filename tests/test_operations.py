@@ -3,7 +3,7 @@
 import pytest
 
 from clinicflow.plans import operations as op
-from clinicflow.sources.store import read_committed
+from clinicflow.sources.tables import read_table
 from clinicflow.sqlfiles import reference_sql
 from tests.oracle import assert_same, duck
 
@@ -38,6 +38,6 @@ def test_discharges_equal_a_one_by_one_run(spark, root, scratch, folder):
     out = f"{scratch}/discharged"
     got = {r[0]: tuple(r[1:]) for r in op.discharge_patient(spark, base, out).collect()}
     assert got == want
-    assert {r.id_habitacion: r.disponible for r in read_committed(spark, out, "habitacion").collect()} == rooms
-    written = read_committed(spark, out, "hospitalizacion").collect()
+    assert {r.id_habitacion: r.disponible for r in read_table(spark, f"store:{out}", "habitacion").collect()} == rooms
+    written = read_table(spark, f"store:{out}", "hospitalizacion").collect()
     assert {r.id_hospitalizacion: r.fechaalta for r in written} == {i: s[2] for i, s in stays.items()}

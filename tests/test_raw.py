@@ -2,6 +2,7 @@
 
 import pytest
 
+from clinicflow.schema import SCHEMAS
 from clinicflow.sources.raw import coerce_types, read_raw_csv, table_inventory
 from clinicflow.sources.tables import read_table
 
@@ -47,7 +48,7 @@ def test_table_inventory_counts_rows(spark, root):
     base = f"{root}/sf0.001"
     got = {r.tabla: r.filas for r in table_inventory(spark, base).collect()}
     assert got["cita"] == spark.read.parquet(f"{base}/cita.parquet").count()
-    assert len(got) == 12
+    assert set(got) == set(SCHEMAS)
 
 
 def test_tables_may_be_folders(spark, root, scratch):
