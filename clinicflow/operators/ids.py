@@ -82,3 +82,20 @@ def previous_in_group(df: DataFrame, group: str, order: list[str], carry: list[s
         *df.columns,
         *[F.when(F.col("_first"), F.when(use_before, F.col(f"_before._c_{c}")))
           .otherwise(F.col(prefix + c)).alias(prefix + c) for c in carry])
+
+
+def row_number_in_group(df: DataFrame, group: str, order: list[str], out: str = "rn",
+                        slices: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its ``group``, in ``order`` (a total order there).
+
+    A group may span several slices; the sizes of its earlier parts, at most
+    two rows for each slice, are handed on to the later ones.
+    """
+    sliced = _slices(df, [group, *order], slices)
+    going_on = sliced.groupBy("_slice").agg(F.max(group).alias(group)).select(group).distinct()
+    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = (sliced.join(F.broadcast(going_on), group).groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+              .select(group, "_slice", F.sum("_n").over(earlier).alias("_before")))
+    place = F.row_number().over(Window.partitionBy("_slice", group).orderBy(*order))
+    return (sliced.withColumn(out, place).join(F.broadcast(before), [group, "_slice"], "left")
+            .select(*df.columns, (F.col(out) + F.coalesce("_before", F.lit(0))).cast("long").alias(out)))

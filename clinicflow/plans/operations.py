@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.config import DATA_CUT_TS, wall_clock
 from clinicflow.plans.analytics import status_key
-from clinicflow.session import new_work_dir, reliable_checkpoints
+from clinicflow.session import reliable_checkpoints
 from clinicflow.sources.store import write_changes
 from clinicflow.sources.tables import HospitalData
 
@@ -105,6 +105,6 @@ def discharge_patient(spark: SparkSession, base: str, out: str | None = None) ->
     rooms = (h.raw("habitacion").join(freed, "id_habitacion", "left")
              .select("id_habitacion", "numero", (F.col("disponible") | F.col("ultima").isNotNull()).alias("disponible")))
     outcome = outcome.checkpoint()
-    write_changes(spark, h.base, out or new_work_dir(spark, "discharge_patient"),
+    write_changes(spark, h.base, out, "discharge_patient",
                   replace={"hospitalizacion": closed, "habitacion": rooms})
     return outcome

@@ -22,6 +22,8 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicflow.session import new_work_dir
+
 STORE_PREFIX = "store:"
 # In place of a folder: the rows of the table in the tables that the store began with, and where these are.
 BEGINNING, BEGINNING_AT = "", "*"
@@ -55,19 +57,18 @@ def places(spark: SparkSession, base: str) -> dict[str, list[str]]:
     return found
 
 
-def write_changes(spark: SparkSession, base: str, out: str, append: dict[str, DataFrame] | None = None,
+def write_changes(spark: SparkSession, base: str, out: str | None, job: str, append: dict[str, DataFrame] | None = None,
                   replace: dict[str, DataFrame] | None = None) -> str:
     """Write changed tables as one new version and return the store's base.
 
-    If ``base`` is a store, its next version is written there; otherwise a store
-    begins at ``out`` on top of ``base``.  Of two runs that start from the
-    same version only one can commit; the other fails and changes nothing.
+    With ``out``, a store begins there on top of ``base``.  Without it, the next
+    version is written to the store ``base``, or if that is none, to a new one
+    in the work folder of ``job``.  Of two runs that start from the same version
+    only one can commit; the other fails and changes nothing.
     """
-    if base.startswith(STORE_PREFIX):
-        base = pinned(spark, base)
-        (folder, version), now = _parts(base), places(spark, base)
-    else:
-        folder, version, now = out.rstrip("/"), -1, {BEGINNING_AT: [base]}
+    base = pinned(spark, base)
+    if out or not base.startswith(STORE_PREFIX):
+        folder, version, now = (out or new_work_dir(spark, job)).rstrip("/"), -1, {BEGINNING_AT: [base]}
         try:
             _lists(spark, folder)
         except AnalysisException as e:
@@ -75,6 +76,8 @@ def write_changes(spark: SparkSession, base: str, out: str, append: dict[str, Da
                 raise
         else:
             raise ValueError(f"{folder} holds a store already; pass {STORE_PREFIX}{folder} as the base to go on from it")
+    else:
+        (folder, version), now = _parts(base), places(spark, base)
     run = uuid.uuid4().hex
     for name, rows in {**(append or {}), **(replace or {})}.items():
         place = f"{folder}/datos/{name}/{run}"

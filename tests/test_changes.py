@@ -197,11 +197,11 @@ def test_contact_links_and_exam_results_continue_the_stored_ones(spark, root, sc
 
 def test_a_store_keeps_versions_and_refuses_to_begin_twice(spark, root, scratch):
     base, rows = f"{root}/sf0.001", spark.createDataFrame([(1, "A", True)], "id_habitacion long, numero string, disponible boolean")
-    store = write_changes(spark, base, f"{scratch}/s", replace={"habitacion": rows})
-    write_changes(spark, store, "", append={"habitacion": rows.withColumn("id_habitacion", F.lit(2).cast("long"))})
+    store = write_changes(spark, base, f"{scratch}/s", "", replace={"habitacion": rows})
+    write_changes(spark, store, None, "", append={"habitacion": rows.withColumn("id_habitacion", F.lit(2).cast("long"))})
     counts = [read_table(spark, f"{store}{v}", "habitacion").count() for v in ("@0", "@1", "")]
     assert counts == [1, 2, 2] and read_table(spark, store, "persona").count() == read_table(spark, base, "persona").count()
     with pytest.raises(ValueError, match="holds a store"):
-        write_changes(spark, base, f"{scratch}/s", replace={"habitacion": rows})
+        write_changes(spark, base, f"{scratch}/s", "", replace={"habitacion": rows})
     with pytest.raises(AnalysisException):  # another run has committed on top of version 0
-        write_changes(spark, f"{store}@0", "", replace={"habitacion": rows})
+        write_changes(spark, f"{store}@0", None, "", replace={"habitacion": rows})
