@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicflow.config import DATA_CUT_TS, wall_clock
+from clinicflow.config import DATA_CUT_TS, SPAN_START, wall_clock
 from clinicflow.plans.analytics import status_key
 from clinicflow.session import reliable_checkpoints
 from clinicflow.sources.store import write_changes
@@ -108,3 +110,47 @@ def discharge_patient(spark: SparkSession, base: str, out: str | None = None) ->
     write_changes(spark, h.base, out, "discharge_patient",
                   replace={"hospitalizacion": closed, "habitacion": rooms})
     return outcome
+
+
+def room_stays_after_discharge(spark: SparkSession, base: str, first: date = SPAN_START,
+                               last: date = date(2026, 7, 10)) -> DataFrame:
+    """Patients in each room on each day from ``first`` to ``last``, once discharge orders are applied.
+
+    Arrivals and departures are summed by room and day; the running sum has one
+    row for each change, which is then spread over the days until the next.
+    """
+    h = HospitalData(spark, base)
+    orders = h.raw("ordenalta").dropDuplicates(["id_ordenalta"]).withColumnRenamed("fechaalta", "fecha")
+    stays = (h.hospitalizacion().select("id_hospitalizacion", "id_habitacion", "fechaingreso", "fechaalta")
+             .join(h.habitacion().select("id_habitacion"), "id_habitacion", "left_semi"))
+    closing = (orders.join(stays.where("fechaalta is null"), "id_hospitalizacion").where("fecha >= fechaingreso")
+               .groupBy("id_hospitalizacion").agg(F.min_by("fecha", F.struct("registrado", "id_ordenalta")).alias("orden")))
+    stays = (stays.join(closing, "id_hospitalizacion", "left").withColumn("alta", F.coalesce("fechaalta", "orden"))
+             .withColumn("entra", F.greatest("fechaingreso", F.lit(first)))
+             .where((F.col("entra") <= F.lit(last)) & F.coalesce(F.col("alta") > F.col("entra"), F.lit(True))))
+    open_ = F.col("alta").isNull().cast("long")
+    changes = (stays.select("id_habitacion", F.col("entra").alias("dia"), F.lit(1).alias("n"), open_.alias("abierta"))
+               .union(stays.where("alta is not null").select("id_habitacion", "alta", F.lit(-1), F.lit(0)))
+               .groupBy("id_habitacion", "dia").agg(F.sum("n").alias("n"), F.sum("abierta").alias("abierta")))
+    days = Window.partitionBy("id_habitacion").orderBy("dia")
+    until = F.least(F.coalesce(F.date_sub(F.lead("dia").over(days), 1), F.lit(last)), F.lit(last))
+    return (changes.select("id_habitacion", "dia", until.alias("hasta"), F.sum("n").over(days).alias("internados"),
+                           F.sum("abierta").over(days).alias("sin_alta"))
+            .where("internados > 0 and dia <= hasta")
+            .select("id_habitacion", F.explode(F.sequence("dia", "hasta")).alias("dia"), "internados", "sin_alta"))
+
+
+def reorder_points(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a drug's balance in a unit falls below what was dispensed in a week.
+
+    Stock can only turn low on a day with a movement, so each of these is
+    compared with the day before it; days without movements need no rows.
+    """
+    day = F.unix_date("fecha")
+    key = Window.partitionBy("id_unidad", "id_medicamento").orderBy(day)
+    before = F.col("saldo") - F.col("entradas") + F.col("salidas")
+    return (stock_movements(spark, base)
+            .withColumns({"semana": F.sum("salidas").over(key.rangeBetween(-6, 0)),
+                          "semana_antes": F.coalesce(F.sum("salidas").over(key.rangeBetween(-7, -1)), F.lit(0))})
+            .where((F.col("saldo") < F.col("semana")) & (before >= F.col("semana_antes")))
+            .select("id_unidad", "id_medicamento", "fecha", "saldo", "semana"))

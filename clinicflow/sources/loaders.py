@@ -278,6 +278,37 @@ def load_stays(spark: SparkSession, base: str, out: str | None = None, raw: str
     return job.counts()
 
 
+def load_ward_records(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
+        fmt: str = "parquet", parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Load exam results, discharge orders and stock movements; reject those that name what doesn't exist."""
+    job = BulkLoad(spark, base, out, "load_ward_records", raw, fmt, parents)
+    res = collapse_repeats(job.read("resultadoexamen"))
+    res = with_reference_flag(res, "id_persona", job.parent("persona", "id_persona"), "_p_ok")
+    res = with_reference_flag(res, "id_tipoexamen", job.parent_codes("tipoexamen"), "_t_ok")
+    job.write("resultadoexamen", res, first_reason(
+        ("campo_requerido", any_null(SCHEMAS["resultadoexamen"].fieldNames())),
+        ("persona_desconocida", ~F.col("_p_ok")),
+        ("tipo_desconocido", ~F.col("_t_ok")),
+    ))
+    orders = collapse_repeats(job.read("ordenalta"))
+    orders = with_reference_flag(orders, "id_hospitalizacion", job.parent("hospitalizacion", "id_hospitalizacion"), "_h_ok")
+    job.write("ordenalta", orders, first_reason(
+        ("campo_requerido", any_null(SCHEMAS["ordenalta"].fieldNames())),
+        ("estancia_desconocida", ~F.col("_h_ok")),
+    ))
+    moves = collapse_repeats(job.read("movimientoalmacen"))
+    moves = with_reference_flag(moves, "id_unidad", job.parent_codes("unidad"), "_u_ok")
+    moves = with_reference_flag(moves, "id_medicamento", job.parent("medicamento", "id_medicamento"), "_m_ok")
+    moves = with_reference_flag(moves, "id_receta", job.parent("receta", "id_receta"), "_r_ok")
+    job.write("movimientoalmacen", moves, first_reason(
+        ("campo_requerido", any_null(["id_movimientoalmacen", "id_unidad", "id_medicamento", "fecha", "cantidad"])),
+        ("unidad_desconocida", ~F.col("_u_ok")),
+        ("medicamento_desconocido", ~F.col("_m_ok")),
+        ("receta_desconocida", ~F.col("_r_ok")),
+    ))
+    return job.counts()
+
+
 def bulk_load(spark: SparkSession, base: str, out: str | None = None, raw: str | None = None,
               fmt: str = "parquet") -> DataFrame:
     """Load every table from raw files, parents before children, into one folder.
@@ -296,8 +327,30 @@ def bulk_load(spark: SparkSession, base: str, out: str | None = None, raw: str |
         (load_medical_staff, ("personalmedico", "contratacion")),
         (load_appointments, ("cita", "detallecita", "receta")),
         (load_stays, ("hospitalizacion",)),
+        (load_ward_records, ("resultadoexamen", "ordenalta", "movimientoalmacen")),
     )
     for load, tables in loads:
         counts.append(load(spark, base, out, raw, fmt, dict(accepted)))
         accepted |= {name: read_table(spark, out, name) for name in tables}
     return reduce(DataFrame.unionByName, counts)
+
+
+def report_on_loaded_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Load persons, doctors, appointments and lines, then report the activity per month and specialty from what was accepted.
+
+    Rejected rows stay in the load's quarantine with their reason.  Appointments
+    are summed up per line first, so each is counted once however many it has.
+    """
+    out = (out or new_work_dir(spark, "report_on_loaded_tables")).rstrip("/")
+    accepted: dict[str, DataFrame] = {}
+    for load, tables in ((load_persons, ("persona",)), (load_medical_staff, ("personalmedico",)), (load_appointments, ())):
+        load(spark, base, out, parents=dict(accepted))
+        accepted |= {name: read_table(spark, out, name) for name in tables}
+    visits, lines, doctors = (read_table(spark, out, name) for name in ("cita", "detallecita", "personalmedico"))
+    paid = lines.groupBy("id_cita").agg(F.sum("pago").alias("pago"))
+    names = HospitalData(spark, base).codes("especialidad", "id_especialidad", "especialidad")
+    doctors = doctors.select(F.col("id_personalmedico").alias("id_medico"), "id_especialidad").join(names, "id_especialidad")
+    return (visits.select("id_cita", "id_persona", "id_medico", F.trunc("fechahora", "MM").alias("mes"))
+            .join(paid, "id_cita", "left").join(doctors, "id_medico").groupBy("mes", "especialidad")
+            .agg(F.count(F.lit(1)).alias("citas"), F.count_distinct("id_persona").alias("pacientes"),
+                 F.coalesce(F.sum("pago"), F.lit(0)).cast("decimal(20,2)").alias("ingresos")))

@@ -82,7 +82,19 @@ ky AS (SELECT gy.*,
           OR NOT EXISTS (SELECT 1 FROM kh WHERE NOT kh.bad AND kh.id_habitacion = gy.id_habitacion)
           OR NOT EXISTS (SELECT 1 FROM med WHERE med.id_personalmedico = gy.id_medico)
           OR coalesce(fechaalta < fechaingreso, false)) AS bad
-       FROM gy)
+       FROM gy),
+kx AS (SELECT *, (id_resultadoexamen IS NULL OR id_persona IS NULL OR id_tipoexamen IS NULL OR resultado IS NULL OR registrado IS NULL
+                  OR NOT EXISTS (SELECT 1 FROM per WHERE per.id_persona = x.id_persona)
+                  OR NOT EXISTS (SELECT 1 FROM kk WHERE NOT kk.bad AND kk.dominio = 'tipoexamen' AND kk.codigo = x.id_tipoexamen)) AS bad
+       FROM (SELECT *, count(*) AS copias FROM resultadoexamen GROUP BY ALL) x),
+ko AS (SELECT *, (id_ordenalta IS NULL OR id_hospitalizacion IS NULL OR fechaalta IS NULL OR registrado IS NULL
+                  OR NOT EXISTS (SELECT 1 FROM ky WHERE NOT ky.bad AND ky.id_hospitalizacion = x.id_hospitalizacion)) AS bad
+       FROM (SELECT *, count(*) AS copias FROM ordenalta GROUP BY ALL) x),
+kv AS (SELECT *, (id_movimientoalmacen IS NULL OR id_unidad IS NULL OR id_medicamento IS NULL OR fecha IS NULL OR cantidad IS NULL
+                  OR NOT EXISTS (SELECT 1 FROM kk WHERE NOT kk.bad AND kk.dominio = 'unidad' AND kk.codigo = x.id_unidad)
+                  OR NOT EXISTS (SELECT 1 FROM km WHERE NOT km.bad AND km.id_medicamento = x.id_medicamento)
+                  OR (id_receta IS NOT NULL AND NOT EXISTS (SELECT 1 FROM kr WHERE NOT kr.bad AND kr.id_receta = x.id_receta))) AS bad
+       FROM (SELECT *, count(*) AS copias FROM movimientoalmacen GROUP BY ALL) x)
 SELECT 'catalogo' AS tabla, CAST(sum(copias) AS BIGINT) AS leidas, CAST(sum(copias - 1) AS BIGINT) AS repetidas,
        count(*) FILTER (WHERE NOT bad) AS aceptadas, count(*) FILTER (WHERE bad) AS rechazadas FROM kk
 UNION ALL SELECT 'medicamento', CAST(sum(copias) AS BIGINT), CAST(sum(copias - 1) AS BIGINT), count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM km
@@ -98,3 +110,6 @@ UNION ALL SELECT 'cita', CAST(sum(copias) AS BIGINT),
 UNION ALL SELECT 'detallecita', CAST(sum(copias) AS BIGINT), CAST(sum(copias - 1) AS BIGINT), count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM kd
 UNION ALL SELECT 'receta', CAST(sum(copias) AS BIGINT), CAST(sum(copias - 1) AS BIGINT), count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM kr
 UNION ALL SELECT 'hospitalizacion', CAST(sum(copias) AS BIGINT), CAST(sum(copias - 1) AS BIGINT), count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM ky
+UNION ALL SELECT 'resultadoexamen', CAST(sum(copias) AS BIGINT), CAST(sum(copias - 1) AS BIGINT), count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM kx
+UNION ALL SELECT 'ordenalta', CAST(sum(copias) AS BIGINT), CAST(sum(copias - 1) AS BIGINT), count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM ko
+UNION ALL SELECT 'movimientoalmacen', CAST(sum(copias) AS BIGINT), CAST(sum(copias - 1) AS BIGINT), count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM kv

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clinicflow.plans import integrity
+from clinicflow.plans import care, integrity, operations
 from clinicflow.plans.integrity import integrity_report
+from clinicflow.schema import SCHEMAS
 from clinicflow.sources import loaders
+from clinicflow.sources.tables import read_table
 from clinicflow.sqlfiles import reference_sql
 from tests.oracle import assert_same, duck
 
@@ -90,3 +92,18 @@ def test_unconvertible_text_is_quarantined(spark, root, scratch):
     assert after.leidas == before.leidas + 1 and after.rechazadas == before.rechazadas + 1
     q = spark.read.parquet(f"{scratch}/c/hospitalizacion").where("id_hospitalizacion = 999999999")
     assert [r.motivo_rechazo for r in q.collect()] == ["tipo_invalido"]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_report_on_loaded_tables_matches_reference_sql(spark, root, folder):
+    base = f"{root}/{folder}"
+    assert_same(loaders.report_on_loaded_tables(spark, base), duck(base), reference_sql("report_on_loaded_tables"))
+
+
+def test_every_report_runs_on_a_loaded_folder(spark, root, scratch):
+    loaders.bulk_load(spark, f"{root}/odd", out=f"{scratch}/all")
+    for name in SCHEMAS:
+        assert read_table(spark, f"{scratch}/all", name).count() > 0
+    for job in (operations.exams_by_type, operations.stock_movements, operations.discharge_patient, care.patient_history,
+                care.exam_value_trends, integrity_report):
+        job(spark, f"{scratch}/all").write.format("noop").mode("overwrite").save()
