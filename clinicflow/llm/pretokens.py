@@ -15,6 +15,7 @@ SPLIT = regex.compile(
 # A space before a visible character always begins a pre-token, whatever stands
 # around it, so text can be cut there and each part handled (and remembered) alone.
 _CUT = re.compile(r" (?=\S)")
+_BEFORE = re.compile(r"(?= \S)")
 
 
 def parts(text: str) -> list[str]:
@@ -22,5 +23,10 @@ def parts(text: str) -> list[str]:
     return _CUT.split(text)
 
 
+def spaced_parts(text: str) -> list[str]:
+    """As :func:`parts`, but every part keeps its space."""
+    return _BEFORE.split(text)
+
+
 def pretokens(part: str) -> list[str]:
     return SPLIT.findall(part)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clinicflow.llm.pretokens import parts
+from clinicflow.llm.pretokens import pretokens, spaced_parts
 from clinicflow.llm.tables import read, tokenizer_file
 from clinicflow.operators.ids import global_running_sum
 from clinicflow.session import new_work_dir, reliable_checkpoints
@@ -35,7 +35,7 @@ from clinicflow.session import new_work_dir, reliable_checkpoints
 VOCABULARY = "byte_bpe_50k.json"
 END = 2
 FILE_IDS = 1 << 20
-REMEMBERED = 900_000
+REMEMBERED = 600_000
 _BLOCK = 512
 _MAGIC = b"WVLT"
 
@@ -131,32 +131,74 @@ def pack(doc_ids: list[int], ids: list[np.ndarray]) -> bytes:
 
 
 class Encoder:
-    """The library's encoding of whole texts, remembered for parts of text seen before."""
+    """The library's encoding of whole texts, remembered for parts of text seen before.
+
+    A part that is new, often a known word before another sign, is split into
+    its pre-tokens, and only new pre-tokens go to the library, many at a time.
+    When a memory is full it is emptied; parts are then soon rebuilt from pre-tokens.
+    """
 
     def __init__(self, path: str):
         self._library = Tokenizer.from_file(path)
         self._specials = [t.content for t in self._library.get_added_tokens_decoder().values()]
-        self._seen: dict[str, bytes] = {}
+        vocabulary = self._library.get_vocab()
+        self._with_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._with_space[[i for piece, i in vocabulary.items() if piece[0] == "\u0120"]] = True  # a space in byte-level BPE
+        self._parts: dict[str, bytes] = {}
+        self._pretokens: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=np.uint32).tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode pre-tokens that begin with their only space, in long runs: ids with a space begin the next one."""
+        runs = [words[i:i + 500] for i in range(0, len(words), 500)]
+        out = []
+        for run, found in zip(runs, self._library.encode_batch_fast(["".join(r) for r in runs], add_special_tokens=False)):
+            ids = np.array(found.ids, dtype=np.uint32)
+            begins = 4 * np.flatnonzero(self._with_space[ids])
+            if len(begins) != len(run):
+                raise ValueError("the vocabulary splits text in another way than this encoder")
+            data = ids.tobytes()
+            out += [data[i:j] for i, j in zip(begins.tolist(), [*begins[1:].tolist(), len(data)])]
+        return out
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of new parts."""
+        split = [pretokens(part) for part in new]
+        unknown = {p for found in split for p in found} - self._pretokens.keys()
+        if len(self._pretokens) + len(unknown) > REMEMBERED:
+            self._pretokens = {}
+            unknown = {p for found in split for p in found}
+        words = [p for p in unknown if p[0] == " " and not p[1:2].isspace() and len(p) > 1]
+        rest = list(unknown.difference(words))
+        known = self._pretokens
+        known.update(zip(words, self._encode_words(words)))
+        known.update(zip(rest, self._encode(rest)))
+        self._parts.update((part, b"".join(map(known.__getitem__, found))) for part, found in zip(new, split))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = []
-        for text in texts:
-            if any(s in text for s in self._specials):
-                cut.append([text])  # the library finds special strings in whole texts only
-            else:
-                head, *rest = parts(text)
-                cut.append([head, *[" " + p for p in rest]])
-        known = self._seen
-        new = list({k for keys in cut for k in keys if k not in known})
-        if len(known) + len(new) > REMEMBERED:
-            known = self._seen = {}
-            new = list({k for keys in cut for k in keys})
-        known.update(zip(new, self._encode(new)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, keys)), dtype=np.uint32) for keys in cut]
+        # the library finds special strings in whole texts only
+        whole = {i: text for i, text in enumerate(texts) if any(s in text for s in self._specials)}
+        cut = [[] if i in whole else spaced_parts(text) for i, text in enumerate(texts)]
+        codes, different = pd.factorize(np.array([part for found in cut for part in found], dtype=object))
+        new = [part for part in different if part not in self._parts]
+        if len(self._parts) + len(new) > REMEMBERED:
+            self._parts, new = {}, list(different)
+        self._learn(new)
+        found = [self._parts[part] for part in different]
+        lengths = np.array([len(ids) // 4 for ids in found], dtype=np.int64)
+        data, begins = np.frombuffer(b"".join(found), dtype=np.uint32), np.cumsum(lengths) - lengths
+        # each part's ids, copied to where the part stands
+        sizes = lengths[codes]
+        ends = np.cumsum(sizes)
+        ids = data[np.repeat(begins[codes] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, cut)])]
+        out = [ids[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
+        for i, raw in zip(whole, self._encode(list(whole.values()))):
+            out[i] = np.frombuffer(raw, dtype=np.uint32)
+        return out
 
 
 @lru_cache(maxsize=1)
