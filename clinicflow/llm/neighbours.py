@@ -14,6 +14,7 @@ best for each query, and the best of these are kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ ROWS, QUERIES = 20_000, 1_000  # of a block
 _SEED = 1
 
 
+@lru_cache(maxsize=8)
 def rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(_SEED).standard_normal((size, size)))[0]
 
@@ -40,26 +42,40 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def build_index(vectors: DataFrame, size: int, centre: np.ndarray) -> DataFrame:
-    """(vec_id, embedding, code, apart, fit) of vectors with ``size`` components."""
+def _centre(size: int, centre: np.ndarray) -> np.ndarray:
+    """The common centre for vectors of its length, zero for all others: it makes codes sharper, not results."""
+    return centre if size == len(centre) else np.zeros(size)
+
+
+def build_index(vectors: DataFrame, centre: np.ndarray) -> DataFrame:
+    """(vec_id, embedding, size, code, apart, fit) of vectors, whatever their length ``size``."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        turn = rotation(size)
         for batch in batches:
-            if len(batch):
-                turned = (np.stack(batch["embedding"]).astype(np.float64) - centre) @ turn
+            for size, rows in batch.groupby(batch["embedding"].map(len)):
+                turned = (np.stack(rows["embedding"]).astype(np.float64) - _centre(size, centre)) @ rotation(size)
                 apart = np.linalg.norm(turned, axis=1)
                 fit = np.abs(turned).sum(axis=1) / np.sqrt(size) / np.where(apart > 0, apart, 1)
-                yield batch.assign(code=[c.tobytes() for c in np.packbits(turned > 0, axis=1)], apart=apart,
-                                   fit=np.where(apart > 0, fit, 1))
+                yield rows.assign(size=size, code=[c.tobytes() for c in np.packbits(turned > 0, axis=1)], apart=apart,
+                                  fit=np.where(apart > 0, fit, 1))
+
+    return vectors.mapInPandas(encode, "vec_id long, embedding array<double>, size int, code binary, apart double, fit double")
+
 
-    return vectors.mapInPandas(encode, "vec_id long, embedding array<double>, code binary, apart double, fit double")
+def _once(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each vec_id; if its vectors differ, the first in order."""
+    if rows["vec_id"].is_unique:
+        return rows
+    return rows.assign(order=[tuple(e) for e in rows["embedding"]]).sort_values(["vec_id", "order"]).drop_duplicates("vec_id")
 
 
-def _search(k: int, size: int, centre: np.ndarray):
+def _search(k: int, common: np.ndarray):
     def search(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
+        rows, queries = _once(rows), _once(queries)
         if len(rows) and len(queries):
             ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["embedding"])
+            size = vectors.shape[1]
+            centre = _centre(size, common)
             asked = np.stack(queries["embedding"])
             bits = np.unpackbits(np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1), axis=1)
             signs = bits[:, :size].astype(np.float32) * 2 - 1
@@ -88,9 +104,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest found in ``vectors`` for each query.
 
     Both have vec_id and embedding.  A vector is no neighbour of itself; equal
-    scores go by vec_id.  Vectors that are null or zero, have a null or
-    non-finite component or not the most common length take no part, nor do
-    rows without vec_id.
+    scores go by vec_id.  Vectors of any length are searched, each among those
+    of its own length.  Vectors that are null or zero or have a null or
+    non-finite component take no part, nor do rows without vec_id.  Rows that
+    repeat a vec_id count once for each length, with the lowest of their vectors.
     """
     reliable_checkpoints(vectors)
 
@@ -98,13 +115,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
         return (df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
                 .where(F.col("vec_id").isNotNull() & usable("embedding")))
 
-    rows, asked = clean(vectors), clean(queries)
+    rows, asked = clean(vectors), clean(queries).withColumn("size", F.size("embedding")).checkpoint()
     lengths = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size, n = lengths or (1, 0)
-    of_size = F.size("embedding") == size
-    means = rows.where(of_size).agg(*[F.avg(F.get("embedding", F.lit(i))) for i in range(size)]).first()
+    means = rows.where(F.size("embedding") == size).agg(*[F.avg(F.get("embedding", F.lit(i))) for i in range(size)]).first()
     centre = np.array([m or 0.0 for m in means])
-    index, asked = build_index(rows.where(of_size), size, centre).checkpoint(), asked.where(of_size).checkpoint()
+    index = build_index(rows, centre).checkpoint()
     slices, blocks = -(-n // ROWS) or 1, -(-asked.count() // QUERIES) or 1
 
     def dealt(parts: int) -> Column:
@@ -113,9 +129,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     def each(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    cells = index.withColumn("i", dealt(slices)).withColumn("j", each(blocks)).groupBy("i", "j")
-    found = cells.cogroup(asked.withColumn("j", dealt(blocks)).withColumn("i", each(slices)).groupBy("i", "j")) \
-        .applyInPandas(lambda a, b: _search(k, size, centre)(a, b), "query_id long, vec_id long, score double")
+    cells = index.withColumn("i", dealt(slices)).withColumn("j", each(blocks)).groupBy("size", "i", "j")
+    found = cells.cogroup(asked.withColumn("j", dealt(blocks)).withColumn("i", each(slices)).groupBy("size", "i", "j")) \
+        .applyInPandas(lambda a, b: _search(k, centre)(a, b), "query_id long, vec_id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -40,5 +40,19 @@ def test_odd_vectors_ties_and_few_candidates(spark, corpus):
     assert [tuple(r) for r in sorted(got)] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 8, -1.0)]
 
 
+def test_repeated_rows_and_other_lengths(spark, corpus):
+    rng = np.random.default_rng(5)
+    long = {i: rng.standard_normal(16).astype(np.float32) for i in range(200)}
+    short = {i: rng.standard_normal(7).astype(np.float32) for i in range(500, 560)}
+    rows = [(i, v.tolist(), 0) for i, v in [*long.items(), *short.items(), *long.items()]]
+    rows += [(20, [9.0] * 16, 0)]  # a second vector under one id: the lower one counts
+    long[20] = min(long[20], np.full(16, 9.0, np.float32), key=tuple)
+    got = {}
+    for r in nb.similar_vectors(spark, corpus(SCHEMA, "embeddings", rows)).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    want = brute_force(long, range(0, 200, 20), 20) | brute_force(short, range(500, 560, 20), 20)
+    assert {q: [i for _, i in sorted(found)] for q, found in got.items()} == {q: [i for i, _ in w] for q, w in want.items()}
+
+
 def test_empty_table(spark, corpus):
     assert nb.similar_vectors(spark, corpus(SCHEMA, "embeddings")).count() == 0
