@@ -44,9 +44,10 @@ def windows(docs: DataFrame, length: int = LONGEST) -> DataFrame:
     spaced = F.when(F.contains("piece", F.lit("\t")) | F.contains("piece", F.lit("  ")),
                     F.regexp_replace("piece", _SPACE, " ")).otherwise(F.col("piece"))
     words = (pieces.withColumn("piece", lower).withColumn("piece", spaced)
-             .select("lang", F.split(F.btrim("piece"), " ").alias("words")).where("words[0] != ''"))
+             .select("lang", F.split(F.btrim("piece"), " ").alias("words")))
     lead = [F.col("words").alias("w1"), *[F.slice("words", i, F.size("words")).alias(f"w{i}") for i in range(2, length + 1)]]
-    return words.select("lang", F.inline(F.arrays_zip(*lead)))
+    # a blank piece gives one empty word; asked for any earlier, the filter would split each piece a second time
+    return words.select("lang", F.inline(F.arrays_zip(*lead))).where("w1 != ''")
 
 
 def _place(words: list[str]) -> Column:
