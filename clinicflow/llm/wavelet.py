@@ -35,7 +35,7 @@ from clinicflow.session import new_work_dir, reliable_checkpoints
 VOCABULARY = "byte_bpe_50k.json"
 END = 2
 FILE_IDS = 1 << 20
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 _BLOCK = 512
 _MAGIC = b"WVLT"
 
@@ -249,8 +249,8 @@ def write_ids(docs: DataFrame, path: str, folder: str, end: int = END) -> DataFr
             return row
 
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = batch.iloc[at:at + 1000]
+            for at in range(0, len(batch), 300):
+                rows = batch.iloc[at:at + 300]
                 for doc, found in zip(rows["doc_id"].tolist(), encoder.encode(rows["text"].tolist())):
                     first = doc if first is None else first
                     doc_ids.append(doc)
