@@ -1,46 +1,49 @@
 """Document fingerprints from closed syncmers of words.
 
-Every run of ``WORDS`` words holds seven pairs of neighbours.  The run is an
-anchor if the pair with the smallest hash is its first or its last one.  That
-depends on the run alone, not on what stands around it, so a passage has the
-same anchors in every document, at the same distances from each other, and an
-edit changes only the anchors that it touches.  About two of seven runs are
-anchors.  A text without one, mostly a very short text, has the hash of all its
-words instead.
-
-All of it is Spark SQL: hashes, shifted minimums and filters over arrays.
+A run of ``RUN`` neighbouring words is an anchor if the word with the smallest
+hash is its first or its last one.  That depends on the run alone, not on what
+stands around it, so a passage has the same anchors in every document, at the
+same distances from each other, and an edit changes only the anchors that it
+touches.  About half of all runs are anchors, and of three neighbouring runs at
+least one is.  In scripts written without spaces each letter counts as a word.
+A text without an anchor, mostly one of fewer than four words, has the hash of
+all its words instead.
+
+All of it is Spark SQL: hashes, comparisons and filters over arrays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.llm.tables import read
 from clinicflow.operators.ids import global_row_number
 
-WORDS = 8
+RUN = 4
 _SPACE = r"[\x20\x09-\x0D]+"
+# Thai, Lao, Burmese and Khmer letters, kana and Chinese characters
+_UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF])"
 _MASK = 0xFFFFFFFF
 
 
 def with_anchors(docs: DataFrame, text: str, out: str) -> DataFrame:
-    """Add ``out``: the 32-bit anchors of column ``text`` in text order (null text: as if empty)."""
-    last = WORDS - 2  # place of a run's last pair, counted from its first
-    steps = docs.withColumn("_w", F.transform(F.split(F.coalesce(text, F.lit("")), _SPACE), lambda w: F.xxhash64(w)))
-    steps = steps.withColumn("_p", F.transform("_w", lambda w, i: F.xxhash64(w, F.get("_w", i + 1))))
-    # smallest of two, then of four neighbouring pairs; two of these cover the seven of a run
-    steps = steps.withColumn("_two", F.transform("_p", lambda p, i: F.least(p, F.get("_p", i + 1))))
-    steps = steps.withColumn("_four", F.transform("_two", lambda p, i: F.least(p, F.get("_two", i + 2))))
-    runs = F.transform("_four", lambda low, i: F.when(
-        (i + WORDS <= F.size("_w"))
-        & (F.least(F.get("_p", i), F.get("_p", i + last)) == F.least(low, F.get("_four", i + last - 3))),
-        F.xxhash64(*[F.get("_p", i + j) for j in range(0, last + 1, 2)]).bitwiseAND(F.lit(_MASK))))
-    anchors = F.array_compact(runs)
-    return (steps.withColumn(out, anchors)
+    """Add ``out``: the 32-bit anchors of column ``text`` in text order (null text: as if empty).
+
+    A column named ``_words`` is dropped.
+    """
+    words = F.split(F.regexp_replace(F.coalesce(text, F.lit("")), _UNSPACED, " $1 "), _SPACE)
+    steps = docs.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
+
+    def anchor(first: Column, i: Column) -> Column:
+        *inner, last = [F.get("_words", i + j) for j in range(1, RUN)]  # null behind the last word
+        at_edge = last.isNotNull() & (F.least(first, last) <= F.least(*inner))
+        return F.when(at_edge, F.xxhash64(first, *inner, last).bitwiseAND(F.lit(_MASK)))
+
+    return (steps.withColumn(out, F.array_compact(F.transform("_words", anchor)))
             .withColumn(out, F.when(F.size(out) > 0, F.col(out))
-                        .otherwise(F.array(F.xxhash64("_w").bitwiseAND(F.lit(_MASK)))))
-            .drop("_w", "_p", "_two", "_four"))
+                        .otherwise(F.array(F.xxhash64("_words").bitwiseAND(F.lit(_MASK)))))
+            .drop("_words"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -68,24 +71,34 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
 def with_next(docs: DataFrame) -> DataFrame:
     """Add ``next_text``, the text of the document with the next larger doc_id (after the last: the first).
 
-    Only ids are numbered; each text then moves once to its own id and once to
-    its neighbour's.  ``docs`` has doc_id, which must be unique, and text.
+    A null doc_id comes first, and documents with the same id are ordered by a
+    hash of their text.  Rows with the same id and text are followed alike, by
+    the next different row, so every row of ``docs`` (doc_id and text) stays one.
+
+    Only ids and hashes are numbered; each text then moves once to its own key
+    and once to its neighbour's.
     """
-    ids = global_row_number(docs.select("doc_id"), ["doc_id"], "place").checkpoint()
-    follower = ids.select(F.col("doc_id").alias("next_id"), F.col("place").alias("next_place"))
-    after = F.col("place") % F.lit(ids.count() or 1) + 1
-    pairs = ids.join(follower, after == F.col("next_place")).select("doc_id", "next_id")
+    # a struct with a null in it equals its like, so that null ids find their followers
+    docs = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"))
+    keys = global_row_number(docs.select("key").distinct(), ["key"], "place").checkpoint()
+    follower = keys.select(F.col("key").alias("next_key"), F.col("place").alias("next_place"))
+    after = F.col("place") % F.lit(keys.count() or 1) + 1
+    pairs = keys.join(follower, after == F.col("next_place")).select("key", "next_key")
     # named only after the join: both sides are the same shuffle, which Spark then does once
     own, following = docs.alias("own"), docs.alias("following")
-    paired = own.join(pairs.alias("pairs"), F.col("own.doc_id") == F.col("pairs.doc_id"))
-    return (paired.join(following, F.col("pairs.next_id") == F.col("following.doc_id"))
-            .select("own.*", F.col("following.text").alias("next_text")))
+    paired = own.join(pairs.alias("pairs"), F.col("own.key") == F.col("pairs.key"))
+    # of repeated rows one is handed on
+    repeated = F.lag(F.lit(True)).over(Window.partitionBy("following.key").orderBy("following.key"))
+    once = following.withColumn("_repeated", repeated).where("_repeated is null")
+    return (paired.join(once, F.col("pairs.next_key") == F.col("following.key"))
+            .select("own.doc_id", "own.text", F.col("following.text").alias("next_text")))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Each document's fingerprint, and how it compares with an edited text's and the next document's.
 
     In the edited text, the second half gave way to the start of the next document.
+    Repeated rows and null ids give a row each; a null text counts as an empty one.
     """
     docs = read(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")

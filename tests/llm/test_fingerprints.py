@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 from clinicflow.llm import fingerprints as fp
 
@@ -21,12 +22,26 @@ def test_a_passage_keeps_its_anchors_anywhere(spark):
     assert len(alone) > 10 and inside[at:at + len(alone)] == alone
 
 
-def test_anchors_lie_at_most_seven_runs_apart(spark):
+def test_anchors_lie_at_most_three_runs_apart(spark):
     rng = random.Random(8)
     texts = [made_up(rng, n) for n in (14, 100, 1000)]
     for text, found in zip(texts, anchors(spark, texts)):
-        runs = len(text.split()) - fp.WORDS + 1
-        assert runs / 7 <= len(found) <= runs
+        runs = len(text.split()) - fp.RUN + 1
+        assert runs // 3 <= len(found) <= runs
+
+
+def test_anchors_equal_a_plain_search(spark):
+    rng = random.Random(12)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(n)) for n in (3, 4, 5, 9, 40, 300)]
+    texts += ["漢字" * 9, "ab 漢 字cd " * 3 + "x", None, "word " * 30000]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    hashed = {r.w: r.h for r in spark.createDataFrame(
+        [(w,) for w in [*"abcdefgh", "漢", "字", "ab", "cd", "x", "word", ""]], "w string").selectExpr("w", "xxhash64(w) h").collect()}
+    for r in fp.with_anchors(rows, "text", "a").collect():
+        spaced = re.sub("([漢字])", r" \1 ", r.text or "")
+        words = [hashed[w] for w in re.split(r"[ \t-\r]+", spaced)]
+        runs = [words[i:i + 4] for i in range(len(words) - 3)]
+        assert len(r.a) == max(1, sum(min(run) in (run[0], run[-1]) for run in runs))
 
 
 def test_short_and_odd_texts_have_one_anchor(spark):
@@ -53,6 +68,22 @@ def test_document_fingerprints(spark, corpus):
     assert got[1].near_edited > 0.2 > got[1].near_next
 
 
+def test_repeated_and_null_ids_keep_one_row_each(spark, corpus):
+    rows = [(None, "first of all"), (3, "a b c"), (3, "a b c"), (3, "another text"), (7, None), (7, None), (9, "end")]
+    got = fp.document_fingerprints(spark, corpus(rows=[(i, t, None, None, None) for i, t in rows])).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in got) == sorted((i or 0, len(t or "")) for i, t in rows)
+    last = next(r for r in got if r.doc_id == 9)
+    assert last.edited_sha256 == hashlib.sha256(b"enf").hexdigest()
+
+
+def test_half_of_a_short_text_still_holds_anchors(spark, corpus):
+    rng = random.Random(13)
+    texts = [made_up(rng, 12) for _ in range(40)] + ["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(30))]
+    got = fp.document_fingerprints(spark, corpus(rows=[(i, t, None, None, None) for i, t in enumerate(texts)])).collect()
+    assert sum(r.near_edited > 0 for r in got) >= 0.8 * len(got)
+    assert next(r for r in got if r.doc_id == 40).near_edited > 0.2
+
+
 def test_shared_anchors_point_at_the_passage(spark):
     rng = random.Random(11)
     passage = made_up(rng, 60)
