@@ -1,17 +1,20 @@
 """Shards of nearly equal size by histogram sort.
 
-Documents are ordered by a hash of their text, then of their id.  To find the
-seven keys that cut this order into eight shards, each round counts the exact
-bytes below a grid of candidate keys, over all partitions, and looks closer
-only between the two candidates around each missing cut.  When every cut is
-within tolerance, the rows are exchanged once, by key range.
-
-Equal texts are neighbours in this order and stay in one shard, unless only a
-cut among them gives shards of nearly equal size.
+Equal texts stay in one shard.  Groups of them that are large for a cut, at
+most a few hundred, are placed first, each in the emptiest shard.  Everything else is
+ordered by a hash of its text, then of its id, and fills up the shards: to find
+the keys that cut this order, each round counts the exact bytes below a grid of
+candidate keys, over all partitions, and looks closer only between the two
+candidates around each missing cut.  When every cut is within tolerance, the
+rows are exchanged once, by key range.
+
+Only a group for which no shard has room is cut itself.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,6 @@ from clinicflow.session import reliable_checkpoints
 
 SHARDS = 8
 TOLERANCE = 0.01
-WHOLE = 0.03
 _BITS = 12  # of the key that one round looks at: 4096 candidates
 _KEY = ("key_text", "key_row")
 
@@ -40,56 +42,83 @@ def _prefix(bits: int) -> Column:
     return F.substring(F.concat(*words), 1, bits // 4)
 
 
-def find_cuts(rows: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE, whole: float = WHOLE) -> list[str]:
-    """The first keys (hexadecimal, any length) of shards 1, 2, ...
+def place_large_groups(rows: DataFrame, share: float, shards: int = SHARDS,
+                       tolerance: float = TOLERANCE) -> tuple[dict[int, int], list[float]]:
+    """Shards of the large groups of equal texts by ``key_text``, and the bytes that each shard has left.
 
-    ``rows`` has ``size`` and the key.  A cut is good if the bytes below it are
-    within ``tolerance`` of a shard from its share, or within ``whole`` if
-    going on would cut a group of equal texts; otherwise the search goes on down
-    to single rows and takes the nearest.
+    ``share`` is the size of a shard.  A group is large above ``tolerance`` of it, so there are at most
+    ``shards / tolerance`` of them.  From the largest on, each goes to the
+    shard with most room.  One that doesn't fit there is left to be cut.
+    """
+    groups = rows.groupBy("key_text").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    large = groups.where((F.col("size") > share * tolerance) & (F.col("n") > 1)).collect()
+    room, placed = [share] * shards, {}
+    for text, size, _ in sorted(large, key=lambda g: (-g["size"], g["key_text"])):
+        shard = max(range(shards), key=lambda s: (room[s], -s))
+        if size <= room[shard]:
+            placed[text] = shard
+            room[shard] -= size
+    return placed, room
+
+
+def find_cuts(rows: DataFrame, room: list[float], near: float) -> list[str]:
+    """The first keys (hexadecimal, any length) of the second shard and those after it.
+
+    ``rows`` has ``size`` and the key, and fills the ``room`` (bytes) of each
+    shard.  A cut is good if the bytes below it are within ``near`` of those
+    wanted; otherwise the search goes on down to single rows and takes the
+    nearest.
     """
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    share = total / shards
+    goal = dict(enumerate(accumulate(room[:-1]), 1))  # bytes wanted below each cut
     cuts: dict[int, str] = {}
-    open_ = {"": (0, list(range(1, shards)))}  # key prefix: bytes below it, cuts to find inside
+    open_ = {"": (0, list(goal))}  # key prefix: bytes below it, cuts to find inside
     for bits in range(_BITS, 129, _BITS):
-        if not open_ or not total:
+        if not open_:
             break
         inside = rows if bits == _BITS else rows.where(_prefix(bits - _BITS).isin(list(open_)))
         cells = inside.groupBy(_prefix(bits).alias("cell")).agg(F.sum("size").alias("size"), F.count("*").alias("n"))
         found = sorted(cells.collect())  # at most 4096 cells for each open cut
-        near = share * (whole if bits >= 60 else tolerance)  # 60 bits tell texts apart
         closer: dict[str, tuple[int, list[int]]] = {}
         for prefix, (below, wanted) in open_.items():
             for cell, size, n in found:
                 if not cell.startswith(prefix):
                     continue
-                for k in [k for k in wanted if below <= k * share < below + size]:
-                    off = min(k * share - below, below + size - k * share)
+                for k in [k for k in wanted if below <= goal[k] < below + size]:
+                    off = min(goal[k] - below, below + size - goal[k])
                     if off <= near or n == 1 or bits + _BITS > 128:
                         # "g" sorts behind every hexadecimal digit: the cut lies behind this cell
-                        cuts[k] = cell if k * share - below <= size / 2 else cell + "g"
+                        cuts[k] = cell if goal[k] - below <= size / 2 else cell + "g"
                     else:
                         closer.setdefault(cell, (below, []))[1].append(k)
                 below += size
         open_ = closer
-    return [cuts[k] for k in sorted(cuts)]
-
-
-def shard_of(cuts: list[str]) -> Column:
+    return [cuts.get(k, "g") for k in goal]  # without a cut: the shards behind it get none of these rows
+
+
+def with_shards(rows: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
+    """Add ``shard``, from 0, to rows that have ``size`` and the key."""
+    sizes = rows.select("size", *_KEY)
+    share = (sizes.agg(F.sum("size")).first()[0] or 0) / shards
+    placed, room = place_large_groups(sizes, share, shards, tolerance)
+    groups = rows.sparkSession.range(1).select(F.explode(F.map_from_arrays(
+        F.lit(list(placed)).cast("array<long>"), F.lit(list(placed.values())).cast("array<int>")))
+        .alias("key_text", "_placed"))
+    groups = F.broadcast(groups)  # at most shards / tolerance rows
+    rest = sizes.join(groups, "key_text", "left_anti")
+    cuts = find_cuts(rest, room, share * tolerance)
     key = _prefix(128)
-    return sum((F.when(key >= c, 1).otherwise(0) for c in cuts), F.lit(0)).cast("int")
+    cut = sum((F.when(key >= c, 1).otherwise(0) for c in cuts), F.lit(0)).cast("int")
+    return rows.join(groups, "key_text", "left").withColumn("shard", F.coalesce("_placed", cut)).drop("_placed")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, tolerance: float = TOLERANCE) -> None:
     """Write ``docs`` under ``path``, one folder ``shard=N`` for each shard, in key order.
 
     A null text counts one byte.  Columns named ``shard``, ``size``,
-    ``key_text`` or ``key_row`` are replaced by this operator's own or dropped.
+    ``key_text``, ``key_row`` or ``_placed`` are replaced by this operator's own or dropped.
     """
     keyed = with_keys(docs)
-    cuts = find_cuts(keyed.select("size", *_KEY), shards, tolerance)
-    (keyed.withColumn("shard", shard_of(cuts)).repartitionByRange("shard", *_KEY)
+    (with_shards(keyed, shards, tolerance).repartitionByRange("shard", *_KEY)
      .sortWithinPartitions("shard", *_KEY).drop("size", *_KEY).write.partitionBy("shard").parquet(path))
 
 
@@ -99,8 +128,7 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     docs = with_keys(read(spark, base, "documents").select("doc_id", "text"))
     rows = docs.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
                        *_KEY).checkpoint()
-    cuts = find_cuts(rows)
-    placed = global_row_number(rows.withColumn("shard", shard_of(cuts)), ["shard", *_KEY, "doc_id"], "place")
+    placed = global_row_number(with_shards(rows), ["shard", *_KEY, "doc_id"], "place")
     before = {r["shard"]: r["place"] for r in placed.groupBy("shard").agg(F.min("place").alias("place")).collect()}
     first = F.lit(0)
     for shard, place in before.items():

@@ -41,6 +41,26 @@ def test_small_groups_of_copies_stay_together(spark, corpus):
     assert len({(r.text_crc32, r.shard) for r in got}) == 1000
 
 
+def test_large_groups_stay_whole_while_a_shard_has_room(spark, corpus):
+    # three groups of 0.8, 0.6 and 0.5 shards, and one of two shards, which can't stay whole
+    texts = ["a" * 99] * 800 + ["b" * 99] * 600 + ["c" * 99] * 500 + ["d" * 99] * 2000
+    texts += [f"{i:099d}" for i in range(8000 - len(texts))]
+    rows = list(enumerate(texts))
+    got = shards(spark, corpus(rows=[(i, t, None, None, None) for i, t in rows]))
+    check(rows, got, slack=2100)
+    found = defaultdict(set)
+    for r in got:
+        found[texts[r.doc_id][0]].add(r.shard)
+    assert [len(found[t]) for t in "abc"] == [1, 1, 1] and len(found["d"]) > 1
+
+
+def test_repeated_rows_and_null_ids(spark, corpus):
+    rows = [(i // 2 or None, f"text {i // 2}", None, None, None) for i in range(200)]
+    got = shards(spark, corpus(rows=rows))
+    assert sorted(r.doc_id or 0 for r in got) == sorted(r[0] or 0 for r in rows)
+    assert len({(r.shard, r.slot) for r in got}) == 200
+
+
 def test_fewer_documents_than_shards_and_empty_table(spark, corpus):
     base = corpus(rows=[(1, "a" * 900, None, None, None), (2, "b", None, None, None)])
     assert {(r.doc_id, r.slot) for r in shards(spark, base)} == {(1, 0), (2, 0)} or \
