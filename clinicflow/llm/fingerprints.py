@@ -79,19 +79,19 @@ def with_next(docs: DataFrame) -> DataFrame:
     and once to its neighbour's.
     """
     # a struct with a null in it equals its like, so that null ids find their followers
-    docs = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"))
+    docs = docs.select("text", F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"))
     keys = global_row_number(docs.select("key").distinct(), ["key"], "place").checkpoint()
     follower = keys.select(F.col("key").alias("next_key"), F.col("place").alias("next_place"))
     after = F.col("place") % F.lit(keys.count() or 1) + 1
     pairs = keys.join(follower, after == F.col("next_place")).select("key", "next_key")
-    # named only after the join: both sides are the same shuffle, which Spark then does once
+    # named only after the join, and of the same columns: both sides are one shuffle, which Spark then does once
     own, following = docs.alias("own"), docs.alias("following")
     paired = own.join(pairs.alias("pairs"), F.col("own.key") == F.col("pairs.key"))
     # of repeated rows one is handed on
     repeated = F.lag(F.lit(True)).over(Window.partitionBy("following.key").orderBy("following.key"))
     once = following.withColumn("_repeated", repeated).where("_repeated is null")
     return (paired.join(once, F.col("pairs.next_key") == F.col("following.key"))
-            .select("own.doc_id", "own.text", F.col("following.text").alias("next_text")))
+            .select("own.key.doc_id", "own.text", F.col("following.text").alias("next_text")))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
