@@ -21,13 +21,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clinicflow.llm.pretokens import pretokens, spaced_parts
+from clinicflow.llm.pretokens import sure_starts
 from clinicflow.llm.tables import read, tokenizer_file
 from clinicflow.operators.ids import global_running_sum
 from clinicflow.session import new_work_dir, reliable_checkpoints
@@ -35,7 +36,8 @@ from clinicflow.session import new_work_dir, reliable_checkpoints
 VOCABULARY = "byte_bpe_50k.json"
 END = 2
 FILE_IDS = 1 << 20
-REMEMBERED = 400_000
+REMEMBERED = 800_000
+GROUP_CHARS = 4_000_000
 _BLOCK = 512
 _MAGIC = b"WVLT"
 
@@ -123,19 +125,21 @@ def pack(doc_ids: list[int], ids: list[np.ndarray]) -> bytes:
     small = values.astype(np.uint16) if planes <= 16 else values
     for p in range(planes - 1, -1, -1):
         ones = (small >> p & 1).astype(bool)
-        sums = np.add.reduceat(ones, np.arange(0, len(ones), _BLOCK), dtype=np.int64) if len(ones) else ones
-        out += [np.array([len(ones) - ones.sum()], "<u4").tobytes(), (np.cumsum(sums) - sums).astype("<u4").tobytes(),
-                np.packbits(ones).tobytes()]
-        small = small[np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])]
+        bits, lower, upper = np.packbits(ones), np.flatnonzero(~ones), np.flatnonzero(ones)
+        sums = np.bitwise_count(bits)
+        if len(sums):
+            sums = np.add.reduceat(sums, np.arange(0, len(sums), _BLOCK // 8), dtype=np.int64)
+        out += [np.array([len(lower)], "<u4").tobytes(), (np.cumsum(sums) - sums).astype("<u4").tobytes(), bits.tobytes()]
+        small = np.concatenate([small.take(lower), small.take(upper)])
     return zstandard.compress(b"".join(out), 1)
 
 
 class Encoder:
-    """The library's encoding of whole texts, remembered for parts of text seen before.
+    """The library's encoding of whole texts, remembered for pieces of text seen before.
 
-    A part that is new, often a known word before another sign, is split into
-    its pre-tokens, and only new pre-tokens go to the library, many at a time.
-    When a memory is full it is emptied; parts are then soon rebuilt from pre-tokens.
+    Texts are cut where a pre-token surely begins (:func:`sure_starts`).  Only
+    new pieces go to the library, many at a time.  When the memory is full it
+    is emptied; that never changes an id.
     """
 
     def __init__(self, path: str):
@@ -144,15 +148,14 @@ class Encoder:
         vocabulary = self._library.get_vocab()
         self._with_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._with_space[[i for piece, i in vocabulary.items() if piece[0] == "\u0120"]] = True  # a space in byte-level BPE
-        self._parts: dict[str, bytes] = {}
-        self._pretokens: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=np.uint32).tobytes() for e in found]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode pre-tokens that begin with their only space, in long runs: ids with a space begin the next one."""
+        """Encode pieces that begin with their only space, in long runs: ids with a space begin the next one."""
         runs = [words[i:i + 500] for i in range(0, len(words), 500)]
         out = []
         for run, found in zip(runs, self._library.encode_batch_fast(["".join(r) for r in runs], add_special_tokens=False)):
@@ -164,40 +167,45 @@ class Encoder:
             out += [data[i:j] for i, j in zip(begins.tolist(), [*begins[1:].tolist(), len(data)])]
         return out
 
-    def _learn(self, new: list[str]) -> None:
-        """Remember the ids of new parts."""
-        split = [pretokens(part) for part in new]
-        unknown = {p for found in split for p in found} - self._pretokens.keys()
-        if len(self._pretokens) + len(unknown) > REMEMBERED:
-            self._pretokens = {}
-            unknown = {p for found in split for p in found}
-        words = [p for p in unknown if p[0] == " " and not p[1:2].isspace() and len(p) > 1]
-        rest = list(unknown.difference(words))
-        known = self._pretokens
-        known.update(zip(words, self._encode_words(words)))
-        known.update(zip(rest, self._encode(rest)))
-        self._parts.update((part, b"".join(map(known.__getitem__, found))) for part, found in zip(new, split))
+    def _learn(self, new: list[bytes]) -> None:
+        """Remember the ids of new pieces."""
+        words, rest = [], []
+        for piece in new:
+            text = piece.decode()
+            spaced = text[0] == " " and len(text) > 1 and not text[1].isspace() and " " not in text[1:]
+            (words if spaced else rest).append(text)
+        for texts, ids in ((words, self._encode_words(words)), (rest, self._encode(rest))):
+            self._known.update(zip(map(str.encode, texts), ids))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         # the library finds special strings in whole texts only
         whole = {i: text for i, text in enumerate(texts) if any(s in text for s in self._specials)}
-        cut = [[] if i in whole else spaced_parts(text) for i, text in enumerate(texts)]
-        codes, different = pd.factorize(np.array([part for found in cut for part in found], dtype=object))
-        new = [part for part in different if part not in self._parts]
-        if len(self._parts) + len(new) > REMEMBERED:
-            self._parts, new = {}, list(different)
+        raw = [b"" if i in whole else text.encode() for i, text in enumerate(texts)]
+        ends = np.cumsum([0, *map(len, raw)])
+        data = b"".join(raw)
+        starts = sure_starts(data)
+        starts[ends[:-1][np.diff(ends) > 0]] = True
+        cuts = np.append(np.flatnonzero(starts), len(data))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        coded = pieces.dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [piece for piece in different if piece not in self._known]
+        if len(self._known) + len(new) > REMEMBERED:
+            self._known, new = {}, different
         self._learn(new)
-        found = [self._parts[part] for part in different]
-        lengths = np.array([len(ids) // 4 for ids in found], dtype=np.int64)
-        data, begins = np.frombuffer(b"".join(found), dtype=np.uint32), np.cumsum(lengths) - lengths
-        # each part's ids, copied to where the part stands
+        found = [self._known[piece] for piece in different]
+        # each piece's ids, copied to where the piece stands
+        codes = coded.indices.to_numpy()
+        lengths = np.array(list(map(len, found)), dtype=np.int64) // 4
+        begins = np.cumsum(lengths) - lengths
         sizes = lengths[codes]
-        ends = np.cumsum(sizes)
-        ids = data[np.repeat(begins[codes] - ends + sizes, sizes) + np.arange(sizes.sum())]
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, cut)])]
+        upto = np.cumsum(sizes)
+        ids = np.frombuffer(b"".join(found), dtype=np.uint32)[
+            np.repeat(begins[codes] - upto + sizes, sizes) + np.arange(sizes.sum())]
+        bounds = np.concatenate([[0], upto])[np.searchsorted(cuts, ends)]
         out = [ids[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
-        for i, raw in zip(whole, self._encode(list(whole.values()))):
-            out[i] = np.frombuffer(raw, dtype=np.uint32)
+        for i, encoded in zip(whole, self._encode(list(whole.values()))):
+            out[i] = np.frombuffer(encoded, dtype=np.uint32)
         return out
 
 
@@ -249,8 +257,7 @@ def write_ids(docs: DataFrame, path: str, folder: str, end: int = END) -> DataFr
             return row
 
         for batch in batches:
-            for at in range(0, len(batch), 300):
-                rows = batch.iloc[at:at + 300]
+            for _, rows in batch.groupby(batch["text"].str.len().cumsum() // GROUP_CHARS):
                 for doc, found in zip(rows["doc_id"].tolist(), encoder.encode(rows["text"].tolist())):
                     first = doc if first is None else first
                     doc_ids.append(doc)

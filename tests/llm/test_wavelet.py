@@ -44,5 +44,23 @@ def test_document_id_files_equal_the_library(spark, corpus, byte_bpe, monkeypatc
     assert len(got) == len(texts)
 
 
+def test_pieces_are_encoded_as_in_the_whole_text(byte_bpe, monkeypatch):
+    monkeypatch.setattr(wv, "REMEMBERED", 300)
+    rng = random.Random(8)
+    pieces = [*" \n\t'.,!-_a9\x1c\x7f", "  ", "ab", "42", "é", "ñu", "語", "\u3000", "\u00a0", "\u2003", "\u0301", "’", "😀",
+              "'s", "'ll", "<|endoftext|>"]  # made up for the test
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(4000)]
+    encoder, library = wv.Encoder(byte_bpe), Tokenizer.from_file(byte_bpe)
+    found = [ids.tolist() for i in range(0, len(texts), 500) for ids in encoder.encode(texts[i:i + 500])]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_word_is_remembered_once_whatever_sign_follows(byte_bpe):
+    words, signs = ["casa", "the", "perro", "42"], ".,;:!?)"
+    encoder = wv.Encoder(byte_bpe)
+    encoder.encode(["".join(f" {word}{sign}" for word in words for sign in signs)])
+    assert len(encoder._known) == len(words) + len(signs)
+
+
 def test_empty_table(spark, corpus):
     assert wv.document_id_files(spark, corpus()).count() == 0
