@@ -90,6 +90,23 @@ def with_reference_flag(df: DataFrame, column: str, parent_keys: DataFrame, flag
             .drop(flag + "_hit"))
 
 
+def with_row_reference_flag(df: DataFrame, key: str, column: str, rows: DataFrame, parent_keys: DataFrame,
+                            flag: str) -> DataFrame:
+    """As :func:`with_reference_flag`, for wide rows that are already dealt by their own ``key``.
+
+    ``rows`` holds at least the ``key`` and ``column`` of every row of ``df``.  Only these
+    two are shuffled to the parents, and only the misses come back to the rows, which stay
+    where they are.  A row without ``key`` gets true.
+    """
+    pk = parent_keys.columns[0]
+    misses = (rows.select(key, column).where(~(F.col(key).isNull() | F.col(column).isNull()))
+              .join(parent_keys.select(F.col(pk).alias(column)), column, "left_anti")
+              .groupBy(key).agg(F.collect_set(column).alias(flag + "_misses")))
+    return (df.join(misses, key, "left")
+            .withColumn(flag, ~F.coalesce(F.array_contains(flag + "_misses", F.col(column)), F.lit(False)))
+            .drop(flag + "_misses"))
+
+
 def first_reason(*rules: tuple[str, Column]) -> Column:
     """The name of the first rule whose condition is true, else null."""
     return F.coalesce(*[F.when(cond, F.lit(name)) for name, cond in rules])

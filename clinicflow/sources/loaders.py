@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.operators.checks import first_reason, too_long, with_reference_flag
+from clinicflow.operators.checks import first_reason, too_long, with_reference_flag, with_row_reference_flag
 from clinicflow.schema import CODE_NAME_LENGTH, GENDERS, SCHEMAS
 from clinicflow.session import new_work_dir
 from clinicflow.sources.raw import coerce_types, read_raw_csv
@@ -37,8 +37,14 @@ from clinicflow.sources.tables import ACCEPTED, STATUS, HospitalData, read_table
 REJECTED, SUPERSEDED = "rechazada", "repetida"
 
 
-def collapse_repeats(raw: DataFrame) -> DataFrame:
-    """Distinct rows with ``copias`` = how many raw rows each stands for."""
+def collapse_repeats(raw: DataFrame, near: str | None = None) -> DataFrame:
+    """Distinct rows with ``copias`` = how many raw rows each stands for.
+
+    With ``near``, rows are dealt by that column, so a join on it doesn't shuffle them again.
+    It should be one that few different rows share.
+    """
+    if near:
+        raw = raw.repartition(near)
     return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copias"))
 
 
@@ -187,8 +193,10 @@ def load_persons(spark: SparkSession, base: str, out: str | None = None, raw: st
          | too_long("apellidomaterno", 100) | too_long("ci", 50)),
         ("ci_duplicado", F.col("_dup")),
     ))
-    links = collapse_repeats(job.read("personacontacto"))
-    links = with_reference_flag(links, "id_persona", job.accepted("persona").select("id_persona"), "_p_ok")
+    raw_links = job.read("personacontacto")
+    links = collapse_repeats(raw_links, near="id_personacontacto")
+    links = with_row_reference_flag(links, "id_personacontacto", "id_persona", raw_links,
+                                    job.accepted("persona").select("id_persona"), "_p_ok")
     links = with_reference_flag(links, "id_tipocontacto", job.parent_codes("tipocontacto"), "_t_ok")
     job.write("personacontacto", links, first_reason(
         ("campo_requerido", any_null(["id_personacontacto", "fechainicio"])),
@@ -229,17 +237,18 @@ def load_appointments(spark: SparkSession, base: str, out: str | None = None, ra
         fmt: str = "parquet", parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load appointments (current version), their lines and prescriptions; reject orphans."""
     job = BulkLoad(spark, base, out, "load_appointments", raw, fmt, parents)
-    cita = collapse_repeats(job.read("cita"))
+    raw_cita = job.read("cita")
+    cita = collapse_repeats(raw_cita, near="id_cita")
     latest = cita.groupBy("id_cita").agg(F.max("registrado").alias("_last"))
     cita = cita.join(latest, "id_cita", "left")
-    cita = with_reference_flag(cita, "id_persona", job.parent("persona", "id_persona"), "_p_ok")
+    cita = with_row_reference_flag(cita, "id_cita", "id_persona", raw_cita, job.parent("persona", "id_persona"), "_p_ok")
     cita = with_reference_flag(cita, "id_medico", job.parent("personalmedico", "id_personalmedico"), "_m_ok")
     job.write("cita", cita, first_reason(
         ("campo_requerido", any_null(SCHEMAS["cita"].fieldNames())),
         ("paciente_desconocido", ~F.col("_p_ok")),
         ("medico_desconocido", ~F.col("_m_ok")),
     ), superseded=F.col("id_cita").isNotNull() & (F.col("registrado") < F.col("_last")))
-    det = collapse_repeats(job.read("detallecita"))
+    det = collapse_repeats(job.read("detallecita"), near="id_cita")
     det = with_reference_flag(det, "id_cita", job.accepted("cita").select("id_cita"), "_c_ok")
     det = with_reference_flag(det, "id_metodopago", job.parent_codes("metodopago"), "_k_ok")
     job.write("detallecita", det, first_reason(
@@ -247,7 +256,7 @@ def load_appointments(spark: SparkSession, base: str, out: str | None = None, ra
         ("cita_desconocida", ~F.col("_c_ok")),
         ("metodo_desconocido", ~F.col("_k_ok")),
     ))
-    rec = collapse_repeats(job.read("receta"))
+    rec = collapse_repeats(job.read("receta"), near="id_detallecita")
     rec = with_reference_flag(rec, "id_detallecita", job.accepted("detallecita").select("id_detallecita"), "_d_ok")
     rec = with_reference_flag(rec, "id_medicamento", job.parent("medicamento", "id_medicamento"), "_m_ok")
     job.write("receta", rec, first_reason(
@@ -263,8 +272,10 @@ def load_stays(spark: SparkSession, base: str, out: str | None = None, raw: str
         fmt: str = "parquet", parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load hospital stays; the room flags are left as stored."""
     job = BulkLoad(spark, base, out, "load_stays", raw, fmt, parents)
-    s = collapse_repeats(job.read("hospitalizacion"))
-    s = with_reference_flag(s, "id_paciente", job.parent("persona", "id_persona"), "_p_ok")
+    raw_stays = job.read("hospitalizacion")
+    s = collapse_repeats(raw_stays, near="id_hospitalizacion")
+    s = with_row_reference_flag(s, "id_hospitalizacion", "id_paciente", raw_stays,
+                                job.parent("persona", "id_persona"), "_p_ok")
     s = with_reference_flag(s, "id_habitacion", job.parent("habitacion", "id_habitacion"), "_h_ok")
     s = with_reference_flag(s, "id_medico", job.parent("personalmedico", "id_personalmedico"), "_m_ok")
     job.write("hospitalizacion", s, first_reason(
@@ -282,24 +293,28 @@ def load_ward_records(spark: SparkSession, base: str, out: str | None = None, ra
         fmt: str = "parquet", parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load exam results, discharge orders and stock movements; reject those that name what doesn't exist."""
     job = BulkLoad(spark, base, out, "load_ward_records", raw, fmt, parents)
-    res = collapse_repeats(job.read("resultadoexamen"))
-    res = with_reference_flag(res, "id_persona", job.parent("persona", "id_persona"), "_p_ok")
+    raw_results = job.read("resultadoexamen")
+    res = collapse_repeats(raw_results, near="id_resultadoexamen")
+    res = with_row_reference_flag(res, "id_resultadoexamen", "id_persona", raw_results,
+                                  job.parent("persona", "id_persona"), "_p_ok")
     res = with_reference_flag(res, "id_tipoexamen", job.parent_codes("tipoexamen"), "_t_ok")
     job.write("resultadoexamen", res, first_reason(
         ("campo_requerido", any_null(SCHEMAS["resultadoexamen"].fieldNames())),
         ("persona_desconocida", ~F.col("_p_ok")),
         ("tipo_desconocido", ~F.col("_t_ok")),
     ))
-    orders = collapse_repeats(job.read("ordenalta"))
+    orders = collapse_repeats(job.read("ordenalta"), near="id_hospitalizacion")
     orders = with_reference_flag(orders, "id_hospitalizacion", job.parent("hospitalizacion", "id_hospitalizacion"), "_h_ok")
     job.write("ordenalta", orders, first_reason(
         ("campo_requerido", any_null(SCHEMAS["ordenalta"].fieldNames())),
         ("estancia_desconocida", ~F.col("_h_ok")),
     ))
-    moves = collapse_repeats(job.read("movimientoalmacen"))
+    raw_moves = job.read("movimientoalmacen")
+    moves = collapse_repeats(raw_moves, near="id_movimientoalmacen")
+    moves = with_row_reference_flag(moves, "id_movimientoalmacen", "id_receta", raw_moves,
+                                    job.parent("receta", "id_receta"), "_r_ok")
     moves = with_reference_flag(moves, "id_unidad", job.parent_codes("unidad"), "_u_ok")
     moves = with_reference_flag(moves, "id_medicamento", job.parent("medicamento", "id_medicamento"), "_m_ok")
-    moves = with_reference_flag(moves, "id_receta", job.parent("receta", "id_receta"), "_r_ok")
     job.write("movimientoalmacen", moves, first_reason(
         ("campo_requerido", any_null(["id_movimientoalmacen", "id_unidad", "id_medicamento", "fecha", "cantidad"])),
         ("unidad_desconocida", ~F.col("_u_ok")),

@@ -1,5 +1,9 @@
 """Bulk loads and the integrity report against their reference SQL."""
 
+import contextlib
+import io
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +111,31 @@ def test_every_report_runs_on_a_loaded_folder(spark, root, scratch):
     for job in (operations.exams_by_type, operations.stock_movements, operations.discharge_patient, care.patient_history,
                 care.exam_value_trends, integrity_report):
         job(spark, f"{scratch}/all").write.format("noop").mode("overwrite").save()
+
+
+@pytest.mark.parametrize("load, wide", [
+    (loaders.load_appointments, {"detallecita": "motivo", "receta": "dosis"}),
+    (loaders.load_ward_records, {"resultadoexamen": "resultado", "movimientoalmacen": "fecha"})])
+def test_whole_rows_are_shuffled_once(spark, root, monkeypatch, load, wide):
+    plans = {}
+    write = loaders.BulkLoad.write
+
+    def planned(job, name, rows, *args, **kwargs):
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            rows.explain("formatted")
+        plans[name] = text.getvalue()
+        write(job, name, rows, *args, **kwargs)
+
+    monkeypatch.setattr(loaders.BulkLoad, "write", planned)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")  # persons are too many to send, as in large tables
+    try:
+        load(spark, f"{root}/sf0.01")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for name, column in wide.items():
+        shuffled = re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#[^\n]*\nArguments: ([^\n]*)", plans[name])
+        # the formulary has a fixed size: with the usual limit it is sent whole
+        shuffled = [how for how in shuffled if not how.startswith("hashpartitioning(id_medicamento#")]
+        assert len(shuffled) == 1, (name, shuffled)
