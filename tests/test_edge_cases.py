@@ -200,10 +200,10 @@ def test_unguarded_admission_to_an_occupied_room_is_accepted(spark, tiny, scratc
         [(1, 4, 2, 50, D(2026, 6, 1), TS(2026, 6, 1, 8, 0))],
         "request_seq long, id_paciente long, id_habitacion long, id_medico long, fechaingreso date, "
         "registrado timestamp_ntz")
-    rooms = changes.admit_patients(spark, h.habitacion(), h.raw("hospitalizacion"), requests,
-                                   out=f"{scratch}/adm")
+    rooms = changes.admit_patients(spark, tiny, requests, out=f"{scratch}/adm")
     assert {x.id_habitacion: x.disponible for x in rooms.collect()} == {1: True, 2: False, 3: True}
-    new = spark.read.parquet(f"{scratch}/adm/hospitalizacion").collect()
+    stays = HospitalData(spark, f"store:{scratch}/adm").raw("hospitalizacion")
+    new = stays.exceptAll(h.raw("hospitalizacion")).collect()
     assert [(x.id_hospitalizacion, x.id_paciente, x.id_habitacion, x.fechaalta) for x in new] == [(4, 4, 2, None)]
 
 
